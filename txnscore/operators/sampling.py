@@ -142,7 +142,7 @@ def split_quotas(counts: Mapping, test_share: float) -> dict:
     from math import ceil, floor
 
     n = sum(counts.values())
-    total = ceil(Fraction(test_share) * n) if n else 0
+    total = ceil(Fraction(repr(test_share)) * n) if n else 0
     exact = {c: Fraction(total * k, n) for c, k in counts.items()} if n else {}
     quota = {c: floor(v) for c, v in exact.items()}
     left = total - sum(quota.values())

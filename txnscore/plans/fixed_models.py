@@ -103,3 +103,157 @@ def training_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     model = linear_model(spark, folder, ACCOUNT_MODEL)
     categories = [f[len("type_"):] for f in model.features if f.startswith("type_")]
     return feat.distinct_rows(feat.training_features(history(spark, folder), categories))
+
+
+# Reference SQL (DuckDB dialect) for the queries above, over views named
+# after the tables.
+
+_BALANCE_SCORED = """
+w AS (
+  SELECT max(weight) FILTER (WHERE feature = 'intercept') AS b,
+         max(weight) FILTER (WHERE feature = 'amount') AS w1,
+         max(weight) FILTER (WHERE feature = 'balance_change_orig') AS w2,
+         max(weight) FILTER (WHERE feature = 'balance_change_dest') AS w3
+  FROM model_terms WHERE model_name = 'balance_v1'
+),
+x AS (
+  SELECT *, newbalanceOrig - oldbalanceOrg AS bco, newbalanceDest - oldbalanceDest AS bcd FROM txn_history
+),
+scored AS (
+  SELECT x.*, b + w1 * amount + w2 * bco + w3 * bcd AS score FROM x, w
+  WHERE isfinite(amount) AND isfinite(bco) AND isfinite(bcd)
+),
+pred AS (
+  SELECT *, CAST(CASE WHEN score > 0 THEN 1 ELSE 0 END AS DOUBLE) AS prediction, 1 / (1 + exp(-score)) AS probability
+  FROM scored
+)
+"""
+
+PREDICT_HISTORY_FIXED_MODEL_SQL = (
+    "WITH " + _BALANCE_SCORED + "SELECT DISTINCT txn_id, step, amount, isFraud AS is_fraud, score, prediction FROM pred"
+)
+
+FLAG_HISTORY_TRANSACTIONS_SQL = (
+    "WITH "
+    + _BALANCE_SCORED
+    + "SELECT DISTINCT txn_id, type, amount, nameOrig, nameDest, probability FROM pred WHERE probability > 0.5"
+)
+
+CONFUSION_COUNTS_UNBALANCED_SQL = (
+    "WITH "
+    + _BALANCE_SCORED
+    + """,
+c AS (
+  SELECT count(*) FILTER (WHERE prediction = 1 AND isFraud = 1) AS tp,
+         count(*) FILTER (WHERE prediction = 1 AND isFraud = 0) AS fp,
+         count(*) FILTER (WHERE prediction = 0 AND isFraud = 1) AS fn,
+         count(*) FILTER (WHERE prediction = 0 AND isFraud = 0) AS tn
+  FROM pred WHERE isFraud IS NOT NULL
+)
+SELECT tp, fp, fn, tn,
+       CASE WHEN tp + fp + fn + tn > 0 THEN (tp + tn) / (tp + fp + fn + tn) END AS accuracy,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+FROM c
+"""
+)
+
+PREDICTION_REPORT_BY_TYPE_SQL = (
+    "WITH "
+    + _BALANCE_SCORED
+    + """
+SELECT type, count(*) AS rows, count(*) FILTER (WHERE prediction = 1) AS flagged,
+       coalesce(sum(amount) FILTER (WHERE prediction = 1), 0) AS flagged_amount,
+       count(*) FILTER (WHERE prediction = 1 AND isFraud = 1) AS tp,
+       count(*) FILTER (WHERE prediction = 1 AND isFraud = 0) AS fp,
+       count(*) FILTER (WHERE prediction = 0 AND isFraud = 1) AS fn,
+       count(*) FILTER (WHERE prediction = 0 AND isFraud = 0) AS tn
+FROM pred GROUP BY type
+"""
+)
+
+_ACCOUNT_ROWS = """
+o AS (SELECT nameOrig, count(*) AS orig_freq,
+             avg(CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS mean_orig
+      FROM txn_history WHERE nameOrig IS NOT NULL GROUP BY nameOrig),
+d AS (SELECT nameDest, count(*) AS dest_freq,
+             avg(CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS mean_dest
+      FROM txn_history WHERE nameDest IS NOT NULL GROUP BY nameDest),
+f AS (
+  SELECT h.txn_id, h.isFraud, h.step, h.amount, h.oldbalanceOrg, h.newbalanceOrig, h.oldbalanceDest,
+         h.newbalanceDest, coalesce(o.orig_freq, 0) AS orig_freq, coalesce(d.dest_freq, 0) AS dest_freq,
+         coalesce(o.mean_orig, 0) AS mean_orig, coalesce(d.mean_dest, 0) AS mean_dest,
+         CAST(coalesce(h.type = 'CASH_IN', false) AS INT) AS type_CASH_IN,
+         CAST(coalesce(h.type = 'CASH_OUT', false) AS INT) AS type_CASH_OUT,
+         CAST(coalesce(h.type = 'DEBIT', false) AS INT) AS type_DEBIT,
+         CAST(coalesce(h.type = 'PAYMENT', false) AS INT) AS type_PAYMENT,
+         CAST(coalesce(h.type = 'TRANSFER', false) AS INT) AS type_TRANSFER
+  FROM txn_history h LEFT JOIN o ON h.nameOrig = o.nameOrig LEFT JOIN d ON h.nameDest = d.nameDest
+)
+"""
+
+TRAINING_FEATURE_TABLE_SQL = "WITH " + _ACCOUNT_ROWS + "SELECT DISTINCT * FROM f"
+
+_ACCOUNT_SCORED = (
+    _ACCOUNT_ROWS
+    + """,
+ma AS (SELECT feature, weight FROM model_terms WHERE model_name = 'account_v1'),
+wa AS (SELECT
+  max(weight) FILTER (WHERE feature = 'intercept') AS b,
+  max(weight) FILTER (WHERE feature = 'step') AS w_step,
+  max(weight) FILTER (WHERE feature = 'amount') AS w_amount,
+  max(weight) FILTER (WHERE feature = 'oldbalanceOrg') AS w_obo,
+  max(weight) FILTER (WHERE feature = 'newbalanceOrig') AS w_nbo,
+  max(weight) FILTER (WHERE feature = 'oldbalanceDest') AS w_obd,
+  max(weight) FILTER (WHERE feature = 'newbalanceDest') AS w_nbd,
+  max(weight) FILTER (WHERE feature = 'orig_freq') AS w_of,
+  max(weight) FILTER (WHERE feature = 'dest_freq') AS w_df,
+  max(weight) FILTER (WHERE feature = 'mean_orig') AS w_mo,
+  max(weight) FILTER (WHERE feature = 'mean_dest') AS w_md,
+  max(weight) FILTER (WHERE feature = 'type_CASH_IN') AS w_t1,
+  max(weight) FILTER (WHERE feature = 'type_CASH_OUT') AS w_t2,
+  max(weight) FILTER (WHERE feature = 'type_DEBIT') AS w_t3,
+  max(weight) FILTER (WHERE feature = 'type_PAYMENT') AS w_t4,
+  max(weight) FILTER (WHERE feature = 'type_TRANSFER') AS w_t5
+  FROM ma),
+ascored AS (
+  SELECT f.*, b + w_step * step + w_amount * amount + w_obo * oldbalanceOrg + w_nbo * newbalanceOrig
+         + w_obd * oldbalanceDest + w_nbd * newbalanceDest + w_of * orig_freq + w_df * dest_freq
+         + w_mo * mean_orig + w_md * mean_dest + w_t1 * type_CASH_IN + w_t2 * type_CASH_OUT
+         + w_t3 * type_DEBIT + w_t4 * type_PAYMENT + w_t5 * type_TRANSFER AS score
+  FROM f, wa
+  WHERE step IS NOT NULL AND isfinite(amount) AND isfinite(oldbalanceOrg) AND isfinite(newbalanceOrig)
+    AND isfinite(oldbalanceDest) AND isfinite(newbalanceDest) AND isfinite(mean_orig) AND isfinite(mean_dest)
+),
+apred AS (SELECT *, CAST(CASE WHEN score > 0 THEN 1 ELSE 0 END AS DOUBLE) AS prediction FROM ascored)
+"""
+)
+
+SCORE_HISTORY_ACCOUNT_MODEL_SQL = (
+    "WITH " + _ACCOUNT_SCORED + "SELECT DISTINCT txn_id, isFraud AS is_fraud, score, prediction FROM apred"
+)
+
+_BALANCE_V2 = _BALANCE_SCORED.replace("balance_v1", "balance_v2").replace("pred AS", "pred2 AS")
+_BALANCE_V2 = _BALANCE_V2.replace("w AS (", "w2 AS (").replace("x AS (", "x2 AS (").replace("scored AS (", "scored2 AS (")
+_BALANCE_V2 = _BALANCE_V2.replace("FROM x, w", "FROM x2, w2").replace("SELECT x.*", "SELECT x2.*")
+_BALANCE_V2 = _BALANCE_V2.replace("FROM scored\n", "FROM scored2\n")
+
+COMPARE_FIXED_MODELS_SQL = (
+    "WITH "
+    + _BALANCE_SCORED
+    + ","
+    + _BALANCE_V2
+    + ","
+    + _ACCOUNT_SCORED
+    + """
+SELECT 'account_v1' AS model_name, 'account' AS feature_set, count(*) AS rows,
+       avg(CAST(prediction = isFraud AS INT)) AS accuracy, count(*) FILTER (WHERE prediction = 1) AS flagged
+FROM apred WHERE isFraud IS NOT NULL
+UNION ALL
+SELECT 'balance_v1', 'balance', count(*), avg(CAST(prediction = isFraud AS INT)), count(*) FILTER (WHERE prediction = 1)
+FROM pred WHERE isFraud IS NOT NULL
+UNION ALL
+SELECT 'balance_v2', 'balance', count(*), avg(CAST(prediction = isFraud AS INT)), count(*) FILTER (WHERE prediction = 1)
+FROM pred2 WHERE isFraud IS NOT NULL
+"""
+)

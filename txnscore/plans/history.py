@@ -126,3 +126,179 @@ def sliding_window_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def account_frequency_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a quiet paying account turns busy."""
     return windows.frequency_spikes(windows.daily_counts(history(spark, folder)))
+
+
+# Reference SQL (DuckDB dialect) stating what each query above returns, over
+# views named after the tables.  Tests compare the Spark results with them.
+
+TABLE_SHAPE_SQL = """
+SELECT count(*) AS rows, 13 AS columns FROM txn_history
+"""
+
+COLUMN_PROFILE_SQL = """
+SELECT * FROM (VALUES
+  (1, 'txn_id', 'BIGINT', (SELECT count(txn_id) FROM txn_history)),
+  (2, 'event_time', 'TIMESTAMP', (SELECT count(event_time) FROM txn_history)),
+  (3, 'step', 'INT', (SELECT count(step) FROM txn_history)),
+  (4, 'type', 'STRING', (SELECT count(type) FROM txn_history)),
+  (5, 'amount', 'DOUBLE', (SELECT count(amount) FILTER (WHERE NOT isnan(amount)) FROM txn_history)),
+  (6, 'nameOrig', 'STRING', (SELECT count(nameOrig) FROM txn_history)),
+  (7, 'oldbalanceOrg', 'DOUBLE', (SELECT count(oldbalanceOrg) FILTER (WHERE NOT isnan(oldbalanceOrg)) FROM txn_history)),
+  (8, 'newbalanceOrig', 'DOUBLE', (SELECT count(newbalanceOrig) FILTER (WHERE NOT isnan(newbalanceOrig)) FROM txn_history)),
+  (9, 'nameDest', 'STRING', (SELECT count(nameDest) FROM txn_history)),
+  (10, 'oldbalanceDest', 'DOUBLE', (SELECT count(oldbalanceDest) FILTER (WHERE NOT isnan(oldbalanceDest)) FROM txn_history)),
+  (11, 'newbalanceDest', 'DOUBLE', (SELECT count(newbalanceDest) FILTER (WHERE NOT isnan(newbalanceDest)) FROM txn_history)),
+  (12, 'isFraud', 'INT', (SELECT count(isFraud) FROM txn_history)),
+  (13, 'isFlaggedFraud', 'INT', (SELECT count(isFlaggedFraud) FROM txn_history))
+) AS t(position, column_name, data_type, non_null)
+"""
+
+CLASS_COUNTS_SQL = """
+SELECT isFraud, count(*) AS rows FROM txn_history WHERE isFraud IS NOT NULL
+GROUP BY isFraud ORDER BY rows DESC, isFraud
+"""
+
+CLASS_SHARE_SQL = """
+SELECT isFraud, count(*) AS rows, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM txn_history WHERE isFraud IS NOT NULL GROUP BY isFraud
+"""
+
+AMOUNT_SUMMARY_BY_CLASS_SQL = """
+WITH v AS (
+  SELECT isFraud, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a
+  FROM txn_history WHERE isFraud IS NOT NULL
+)
+SELECT isFraud, count(a) AS count, avg(a) AS mean, stddev_samp(a) AS std, min(a) AS min,
+       quantile_cont(a, 0.25) AS q25, quantile_cont(a, 0.5) AS q50, quantile_cont(a, 0.75) AS q75,
+       max(a) AS max
+FROM v GROUP BY isFraud
+"""
+
+_ACCOUNT_STATS = """
+o AS (SELECT nameOrig, count(*) AS orig_freq,
+             avg(CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS mean_orig
+      FROM txn_history WHERE nameOrig IS NOT NULL GROUP BY nameOrig),
+d AS (SELECT nameDest, count(*) AS dest_freq,
+             avg(CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS mean_dest
+      FROM txn_history WHERE nameDest IS NOT NULL GROUP BY nameDest),
+f AS (SELECT h.*, coalesce(o.orig_freq, 0) AS orig_freq, coalesce(d.dest_freq, 0) AS dest_freq,
+             coalesce(o.mean_orig, 0) AS mean_orig, coalesce(d.mean_dest, 0) AS mean_dest
+      FROM txn_history h LEFT JOIN o ON h.nameOrig = o.nameOrig LEFT JOIN d ON h.nameDest = d.nameDest)
+"""
+
+CLASS_FEATURE_MEANS_SQL = (
+    "WITH "
+    + _ACCOUNT_STATS
+    + """
+SELECT isFraud,
+  avg(step) AS step,
+  avg(CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS amount,
+  avg(CASE WHEN isnan(oldbalanceOrg) THEN NULL ELSE oldbalanceOrg END) AS oldbalanceOrg,
+  avg(CASE WHEN isnan(newbalanceOrig) THEN NULL ELSE newbalanceOrig END) AS newbalanceOrig,
+  avg(CASE WHEN isnan(oldbalanceDest) THEN NULL ELSE oldbalanceDest END) AS oldbalanceDest,
+  avg(CASE WHEN isnan(newbalanceDest) THEN NULL ELSE newbalanceDest END) AS newbalanceDest,
+  avg(orig_freq) AS orig_freq, avg(dest_freq) AS dest_freq
+FROM f WHERE isFraud IS NOT NULL GROUP BY isFraud
+"""
+)
+
+PREVIEW_FIRST_ROWS_SQL = """
+SELECT * FROM txn_history ORDER BY txn_id LIMIT 2
+"""
+
+TOP_ACCOUNTS_BY_FREQUENCY_SQL = """
+WITH c AS (
+  SELECT 'orig' AS role, nameOrig AS account, count(*) AS txn_count FROM txn_history
+  WHERE nameOrig IS NOT NULL GROUP BY nameOrig
+  UNION ALL
+  SELECT 'dest', nameDest, count(*) FROM txn_history WHERE nameDest IS NOT NULL GROUP BY nameDest
+), r AS (
+  SELECT role, CAST(row_number() OVER (PARTITION BY role ORDER BY txn_count DESC, account) AS INT) AS rank,
+         account, txn_count FROM c
+)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+FILTER_BY_LABEL_SQL = """
+SELECT * FROM txn_history WHERE isFraud = 1
+"""
+
+ORIGIN_ACCOUNT_STATS_SQL = """
+SELECT nameOrig, count(*) AS orig_freq, avg(CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS mean_orig
+FROM txn_history WHERE nameOrig IS NOT NULL GROUP BY nameOrig
+"""
+
+DESTINATION_ACCOUNT_STATS_SQL = """
+SELECT nameDest, count(*) AS dest_freq, avg(CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS mean_dest
+FROM txn_history WHERE nameDest IS NOT NULL GROUP BY nameDest
+"""
+
+ATTACH_ACCOUNT_FEATURES_SQL = (
+    "WITH " + _ACCOUNT_STATS + "SELECT txn_id, orig_freq, dest_freq, mean_orig, mean_dest FROM f"
+)
+
+BALANCE_CHANGE_FEATURES_SQL = """
+SELECT DISTINCT txn_id, newbalanceOrig - oldbalanceOrg AS balance_change_orig,
+       newbalanceDest - oldbalanceDest AS balance_change_dest
+FROM txn_history
+"""
+
+TYPE_VOCABULARY_SQL = """
+SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INT) AS position
+FROM (SELECT DISTINCT type AS category FROM txn_history WHERE type IS NOT NULL)
+"""
+
+ONE_HOT_TYPE_SQL = """
+WITH t AS (SELECT DISTINCT txn_id, type FROM txn_history),
+     v AS (SELECT DISTINCT type AS category FROM txn_history WHERE type IS NOT NULL)
+SELECT t.txn_id, v.category, CAST(coalesce(t.type = v.category, false) AS INT) AS indicator
+FROM t, v
+"""
+
+TIME_FEATURES_FROM_STEP_SQL = """
+SELECT DISTINCT txn_id, step,
+  to_timestamp(1772323200 + (step - 1) * 3600) AS step_start,
+  CAST((step - 1) % 24 AS INT) AS hour_of_day,
+  CAST(isodow(DATE '2026-03-01' + CAST(floor((step - 1) / 24) AS INT)) AS INT) AS day_of_week
+FROM txn_history
+"""
+
+HOURLY_ACCOUNT_FREQUENCY_SQL = """
+SELECT to_timestamp(h * 3600) AS window_start, to_timestamp(h * 3600 + 3600) AS window_end,
+       nameOrig, count(*) AS txn_count
+FROM (SELECT CAST(floor(epoch_us(event_time) / 3600000000) AS BIGINT) AS h, nameOrig FROM txn_history
+      WHERE nameOrig IS NOT NULL)
+GROUP BY h, nameOrig
+"""
+
+HOURLY_ACCOUNT_MEAN_AMOUNT_SQL = """
+SELECT to_timestamp(h * 3600) AS window_start, to_timestamp(h * 3600 + 3600) AS window_end,
+       nameOrig, avg(a) AS mean_amount
+FROM (SELECT CAST(floor(epoch_us(event_time) / 3600000000) AS BIGINT) AS h, nameOrig,
+             CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a
+      FROM txn_history WHERE nameOrig IS NOT NULL)
+GROUP BY h, nameOrig
+"""
+
+SLIDING_WINDOW_FREQUENCY_SQL = """
+WITH r AS (
+  SELECT CAST(floor(epoch_us(event_time) / 3600000000) AS BIGINT) AS h, nameOrig
+  FROM txn_history WHERE nameOrig IS NOT NULL
+), e AS (SELECT h - k AS s, nameOrig FROM r, range(24) AS t(k))
+SELECT to_timestamp(s * 3600) AS window_start, to_timestamp(s * 3600 + 86400) AS window_end,
+       nameOrig, count(*) AS txn_count
+FROM e GROUP BY s, nameOrig
+"""
+
+ACCOUNT_FREQUENCY_SPIKES_SQL = """
+WITH d AS (
+  SELECT nameOrig, CAST(floor(epoch_us(event_time) / 86400000000) AS BIGINT) AS dn, count(*) AS txn_count
+  FROM txn_history WHERE nameOrig IS NOT NULL GROUP BY 1, 2
+), p AS (
+  SELECT nameOrig, dn, txn_count,
+         coalesce(sum(txn_count) OVER (PARTITION BY nameOrig ORDER BY dn RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING), 0) / 7.0 AS prior_mean
+  FROM d
+)
+SELECT nameOrig, DATE '1970-01-01' + CAST(dn AS INT) AS day, txn_count, prior_mean
+FROM p WHERE txn_count >= 3 AND txn_count > 3 * prior_mean
+"""

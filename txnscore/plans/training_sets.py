@@ -117,3 +117,111 @@ def account_stats_long(df: DataFrame) -> DataFrame:
         F.lit("dest").alias("role"), F.col("nameDest").alias("account"), F.col("dest_freq").alias("freq"), F.col("mean_dest").alias("mean_amount")
     )
     return orig.unionByName(dest)
+
+
+# Reference SQL (DuckDB dialect) for the queries above, over views named
+# after the tables.  Draws use md5 of '<seed>:' || txn_id, as in Spark.
+
+SAMPLE_HISTORY_FRACTION_SQL = """
+SELECT * FROM txn_history
+WHERE substr(md5('42:' || CAST(txn_id AS VARCHAR)), 1, 16) < '1999999999999a00'
+"""
+
+_BALANCED = """
+legit AS (
+  SELECT *, row_number() OVER (ORDER BY md5('42:' || CAST(txn_id AS VARCHAR)), txn_id) AS rn
+  FROM txn_history WHERE isFraud = 0
+),
+picked AS (
+  SELECT * EXCLUDE (rn) FROM legit WHERE rn <= (SELECT count(*) FROM txn_history WHERE isFraud = 1)
+),
+balanced AS (SELECT * FROM txn_history WHERE isFraud = 1 UNION ALL SELECT * FROM picked)
+"""
+
+SAMPLE_EXACT_ROWS_SQL = "WITH " + _BALANCED + "SELECT * FROM picked"
+
+BALANCE_CLASSES_SQL = "WITH " + _BALANCED + "SELECT * FROM balanced"
+
+_SPLIT = (
+    _BALANCED
+    + """,
+sizes AS (SELECT isFraud, count(*) AS n_c FROM balanced GROUP BY isFraud),
+tot AS (SELECT sum(n_c) AS n, CAST(ceil(0.2 * sum(n_c)) AS BIGINT) AS t FROM sizes),
+share AS (
+  SELECT isFraud, n_c, t * n_c // n AS q0, (t * n_c) % n AS rem,
+         t - sum(t * n_c // n) OVER () AS left_over FROM sizes, tot
+),
+quota AS (
+  SELECT isFraud, q0 + CASE WHEN row_number() OVER (ORDER BY rem DESC, isFraud) <= left_over THEN 1 ELSE 0 END AS q
+  FROM share
+),
+ranked AS (
+  SELECT b.*, row_number() OVER (PARTITION BY b.isFraud ORDER BY md5('2:' || CAST(b.txn_id AS VARCHAR)), b.txn_id) AS rk
+  FROM balanced b
+),
+split AS (
+  SELECT r.* EXCLUDE (rk), CASE WHEN rk <= q THEN 'test' ELSE 'train' END AS split
+  FROM ranked r JOIN quota USING (isFraud)
+)
+"""
+)
+
+STRATIFIED_TRAIN_TEST_SPLIT_SQL = "WITH " + _SPLIT + "SELECT txn_id, isFraud, split FROM split"
+
+SPLIT_CLASS_COUNTS_SQL = (
+    "WITH "
+    + _SPLIT
+    + """
+SELECT split, isFraud, count(*) AS rows FROM split GROUP BY split, isFraud
+UNION ALL
+SELECT 'all', isFraud, count(*) FROM balanced GROUP BY isFraud
+"""
+)
+
+SAMPLED_ACCOUNT_STATS_SQL = """
+WITH s AS (
+  SELECT * FROM txn_history
+  WHERE substr(md5('42:' || CAST(txn_id AS VARCHAR)), 1, 16) < '1999999999999a00'
+)
+SELECT 'orig' AS role, nameOrig AS account, count(*) AS freq,
+       avg(CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS mean_amount
+FROM s WHERE nameOrig IS NOT NULL GROUP BY nameOrig
+UNION ALL
+SELECT 'dest', nameDest, count(*), avg(CASE WHEN isnan(amount) THEN NULL ELSE amount END)
+FROM s WHERE nameDest IS NOT NULL GROUP BY nameDest
+"""
+
+BALANCED_VS_PARENT_MEANS_SQL = (
+    "WITH "
+    + _BALANCED
+    + """,
+o AS (SELECT nameOrig, count(*) AS orig_freq,
+             avg(CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS mean_orig
+      FROM txn_history WHERE nameOrig IS NOT NULL GROUP BY nameOrig),
+d AS (SELECT nameDest, count(*) AS dest_freq,
+             avg(CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS mean_dest
+      FROM txn_history WHERE nameDest IS NOT NULL GROUP BY nameDest),
+feats AS (
+  SELECT 'parent' AS src, h.* FROM txn_history h UNION ALL SELECT 'balanced', b.* FROM balanced b
+),
+f AS (
+  SELECT src, isFraud, step, amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest,
+         coalesce(o.orig_freq, 0) AS orig_freq, coalesce(d.dest_freq, 0) AS dest_freq,
+         coalesce(o.mean_orig, 0) AS mean_orig, coalesce(d.mean_dest, 0) AS mean_dest
+  FROM feats x LEFT JOIN o ON x.nameOrig = o.nameOrig LEFT JOIN d ON x.nameDest = d.nameDest
+  WHERE isFraud IS NOT NULL
+),
+l AS (
+  UNPIVOT (SELECT src, isFraud, CAST(step AS DOUBLE) AS step, amount, oldbalanceOrg, newbalanceOrig,
+                  oldbalanceDest, newbalanceDest, CAST(orig_freq AS DOUBLE) AS orig_freq,
+                  CAST(dest_freq AS DOUBLE) AS dest_freq, mean_orig, mean_dest FROM f)
+  ON step, amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest, orig_freq, dest_freq,
+     mean_orig, mean_dest
+  INTO NAME feature VALUE v
+)
+SELECT isFraud, feature,
+       avg(CASE WHEN isnan(v) THEN NULL ELSE v END) FILTER (WHERE src = 'balanced') AS balanced_mean,
+       avg(CASE WHEN isnan(v) THEN NULL ELSE v END) FILTER (WHERE src = 'parent') AS parent_mean
+FROM l GROUP BY isFraud, feature
+"""
+)
