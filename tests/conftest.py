@@ -14,8 +14,8 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="txnscore-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnscore-ckpt-"))
     yield session
 
 
