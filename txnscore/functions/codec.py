@@ -64,10 +64,33 @@ def decode_topic_records(records: DataFrame, keep: Sequence[str] = ("msg_id", "p
     """Typed transaction rows from topic records, one per record.
 
     ``keep`` names record columns carried through (for example ``msg_id`` and
-    ``publish_time``).  Adds ``corrupt``.
+    ``publish_time``).  Adds ``corrupt``.  The JSON is parsed once per record
+    into a struct column; the fields are then read from that struct.
     """
     text = payload_to_string("value")
-    corrupt, fields = decode_json(text)
+    with_corrupt = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
+    # The parse goes through a one-element generator: later filters on
+    # decoded fields cannot be pushed beneath it, so each record is parsed
+    # exactly once however many fields and filters use the result.
+    parsed = records.select(
+        *keep,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.from_json(
+                        text,
+                        with_corrupt,
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
+                    ).alias("_j"),
+                    (text.isNull() | ~F.regexp_replace(text, r"^\s+", "").startswith("{")).alias("_not_object"),
+                )
+            )
+        ),
+    )
     order = ["txn_id", "event_time"] + [f.name for f in MESSAGE_SCHEMA.fields if f.name not in ("txn_id", "event_time")]
-    by_name = {f.name: col for f, col in zip(MESSAGE_SCHEMA.fields, fields)}
-    return records.select(*[F.col(k) for k in keep], *[by_name[n] for n in order], corrupt.alias("corrupt"))
+    types = {f.name: f.dataType for f in MESSAGE_SCHEMA.fields}
+    fields = [
+        F.when(F.col("_not_object"), F.lit(None).cast(types[n])).otherwise(F.col(f"_j.{n}")).alias(n) for n in order
+    ]
+    corrupt = (F.col("_not_object") | F.col(f"_j.{_CORRUPT}").isNotNull()).alias("corrupt")
+    return parsed.select(*keep, *fields, corrupt)
