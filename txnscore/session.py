@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,13 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Intermediate tables, stream checkpoints and sink folders of the named
-    queries live below it, so they survive the loss of any executor.
+    queries live below it, so they survive the loss of any executor.  Only a
+    session with a local master, where all tasks share one machine, may leave
+    it unset; it gets a temporary folder, the same for its lifetime.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnscore-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
     return root.rstrip("/")
 
 
