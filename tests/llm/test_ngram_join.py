@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import ODD, docs, words
@@ -64,10 +65,16 @@ def test_one_of_each_keeps_all_columns(spark):
     assert sorted(r["doc_id"] for r in out.collect()) == [0, 1, 2, 5]
 
 
-def test_divide_skip_counts_occurrences():
-    lists = [[1, 4, 9], [4], [2, 4, 7, 9], [], [4, 9], [0, 1, 2, 3, 4, 5, 9]]
-    assert list(divide_skip(lists, 4, 7)) == [(4, 5), (9, 4)]
-    assert list(divide_skip(lists, 6, 7)) == []
+def test_divide_skip_counts_common_items():
+    sets = [np.array(items) for items in ([1, 4, 9], [4], [2, 4, 7, 9], [4, 9, 11], [0, 1, 2, 3, 4, 5, 9])]
+    index = {}
+    for number, items in enumerate(sets):
+        for item in items.tolist():
+            index.setdefault(item, []).append(number)
+    query = [1, 2, 4, 9, 30]
+    assert list(divide_skip(query, index, sets, 3, 5)) == [(0, 3), (2, 3), (4, 4)]
+    assert list(divide_skip(query, index, sets, 3, 5, skip=lambda number: number == 2)) == [(0, 3), (4, 4)]
+    assert list(divide_skip(query, index, sets, 5, 5)) == []
 
 
 def test_components_of_a_long_chain_and_odd_edges(spark):

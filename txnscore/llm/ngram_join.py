@@ -25,7 +25,7 @@ from __future__ import annotations
 import heapq
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -111,26 +111,34 @@ def _blocks(sets: DataFrame) -> DataFrame:
     return members.withColumnsRenamed({"node": "first", "component": "block"})
 
 
-def divide_skip(lists: list[list[int]], least: int, longest: int) -> Iterator[tuple[int, int]]:
-    """Numbers that occur in at least ``least`` of the ascending lists, with how often they do.
-
-    ``longest`` is the length of the longest list of the index; with it the
-    number of lists set aside balances merging against probing.
+def divide_skip(
+    query: list[int],
+    index: dict[int, list[int]],
+    sets: list[np.ndarray],
+    least: int,
+    longest: int,
+    skip: Callable[[int], bool] = lambda number: False,
+) -> Iterator[tuple[int, int]]:
+    """Numbers of the indexed sets that hold at least ``least`` items of the query, with how many.
+
+    ``index`` lists, for an item, the numbers of the sets that hold it, and
+    ``sets`` has the sorted items of each.  With ``longest``, the length of the
+    longest list, the number of lists set aside balances merging against
+    probing.  A number that ``skip`` accepts when its turn comes is left out
+    unprobed.
     """
-    lists = sorted((x for x in lists if x), key=len)
-    if len(lists) < least:
+    found = sorted((item for item in query if item in index), key=lambda item: len(index[item]))
+    if len(found) < least:
         return
     aside = min(least - 1, round(least / (0.01 * math.log2(longest + 1) + 1)))
-    short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
-    for number, run in groupby(heapq.merge(*short)):
-        count = sum(1 for _ in run)
-        if count < least - aside:
+    short, long = found[: len(found) - aside], np.array(found[len(found) - aside :], np.int64)
+    for number, run in groupby(heapq.merge(*[index[item] for item in short])):
+        count = len(list(run))
+        if count < least - aside or skip(number):
             continue
-        for k, probed in enumerate(long):
-            if count + len(long) - k < least:
-                break
-            at = bisect_left(probed, number)
-            count += at < len(probed) and probed[at] == number
+        # A list has the number if its item is in the set, so one search probes all long lists.
+        held = sets[number]
+        count += int((held[np.minimum(np.searchsorted(held, long), len(held) - 1)] == long).sum())
         if count >= least:
             yield number, count
 
@@ -141,10 +149,11 @@ def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     Every pair returned is linked, and any two linked sets are connected
     through such pairs.
     """
-    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), i))
-    sizes = np.array([len(s) for s in sets])
-    values, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    sizes = [len(s) for s in sets]
+    _, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     split = np.split(places, np.cumsum(sizes)[:-1])
+    # Sets of common shingles come first: they are the likely centres of near copies.
+    order = np.argsort([-counts[own].mean() for own in split], kind="stable").tolist()
     parent = list(range(len(sets)))
 
     def root(i: int) -> int:
@@ -155,6 +164,7 @@ def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
     index: dict[int, list[int]] = {}
     leaders: list[int] = []
+    held: list[np.ndarray] = []  # the shingles of each leader
     members: list[list[int]] = []
     links, longest = [], 1
 
@@ -164,21 +174,21 @@ def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
     far = 100 - percent  # the largest distance of linked sets, in percent; members lie within half of it
     for i in order:
-        own = [int(p) for p in split[i][counts[split[i]] > 1]]
-        near = -(-int(sizes[i]) * (200 - 3 * far) // 200)  # shared with any leader within 1.5 times the distance
+        own = split[i][counts[split[i]] > 1].tolist()
+        near = -(-sizes[i] * (200 - 3 * far) // 200)  # shared with any leader within 1.5 times the distance
         leader = None
-        for k, common in divide_skip([index[p] for p in own if p in index], near, longest):
+        skip = lambda k: min(sizes[i], sizes[leaders[k]]) < near or root(i) == root(leaders[k])
+        for k, common in divide_skip(own, index, held, near, longest, skip):
             j = leaders[k]
-            union = int(sizes[i] + sizes[j]) - common
+            union = sizes[i] + sizes[j] - common
             if 100 * common >= percent * union:
-                if root(i) != root(j):
-                    link(i, j)
-                if leader is None and 200 * (union - common) <= far * union:
+                link(i, j)
+                if 200 * (union - common) <= far * union:
                     leader = k
-            elif root(i) != root(j):
+            else:
                 for m in members[k]:
                     both = len(np.intersect1d(split[i], split[m], assume_unique=True))
-                    if 100 * both >= percent * int(sizes[i] + sizes[m] - both):
+                    if 100 * both >= percent * (sizes[i] + sizes[m] - both):
                         link(i, m)
                         break
         if leader is not None:
@@ -189,6 +199,7 @@ def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             entry.append(len(leaders))
             longest = max(longest, len(entry))
         leaders.append(i)
+        held.append(split[i])
         members.append([])
     return links
 
@@ -215,7 +226,7 @@ def _links(docs: DataFrame, members: DataFrame, size: int, percent: int, block_s
         return pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]}, dtype="int64")
 
     joined = texts.join(saved(tasks, "block-members"), "head").where(F.col("text").isNotNull())
-    return joined.groupBy("block", "pair").applyInPandas(search, "a bigint, b bigint")
+    return saved(joined.groupBy("block", "pair").applyInPandas(search, "a bigint, b bigint"), "links")
 
 
 def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, block_shingles: int = 2_000_000) -> DataFrame:
