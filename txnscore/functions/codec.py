@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,13 @@ from txnscore.schema import MESSAGE_SCHEMA
 
 _CORRUPT = "_corrupt_record"
 
+# Names of number fields that hold text, and of time fields that hold a number: Spark's
+# reader takes "NaN" for a number and a number for seconds.  A name inside a string
+# value cannot match, since its quotes are escaped there.
+_MISTYPED = r'"((?:{})(?="\s*:\s*")|(?:{})(?="\s*:\s*[-0-9]))"'.format(
+    *("|".join(f.name for f in MESSAGE_SCHEMA.fields if isinstance(f.dataType, kind)) for kind in (T.DoubleType, T.TimestampType))
+)
+
 
 def payload_to_string(value: str | Column = "value") -> Column:
     """Message bytes as UTF-8 text; invalid bytes become replacement characters."""
@@ -19,56 +27,47 @@ def payload_to_string(value: str | Column = "value") -> Column:
     return c.cast("string")
 
 
-def encode_json(columns: Sequence[str], timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") -> Column:
-    """One JSON object per row: numbers unquoted, timestamps as ISO-8601 text.
+def encode_json(
+    columns: DataFrame, names: Sequence[str] | None = None, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+) -> Column:
+    """One JSON object per row of the named columns of ``columns`` (all by default).
 
-    NaN and infinities are written as the literals ``NaN``, ``Infinity`` and
-    ``-Infinity``; null fields are left out.
+    Numbers are unquoted, with NaN and infinities as the literals ``NaN``,
+    ``Infinity`` and ``-Infinity``; timestamps are ISO-8601 text; null fields
+    are left out.
     """
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampFormat": timestamp_format})
-
-
-def encode_json_bytes(columns: Sequence[str]) -> Column:
+    members = []
+    for name in names or columns.columns:
+        if isinstance(columns.schema[name].dataType, T.FractionalType):
+            # Spark's own writer would put NaN and infinities in quotes.
+            members.append(F.concat(F.lit(json.dumps(name) + ":"), F.col(name).cast("string")))
+        else:
+            single = F.to_json(F.struct(F.col(name)), {"timestampFormat": timestamp_format})
+            members.append(F.when(F.col(name).isNotNull(), F.regexp_extract(single, r"(?s)^\{(.*)\}$", 1)))
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
+def encode_json_bytes(columns: DataFrame, names: Sequence[str] | None = None) -> Column:
     """:func:`encode_json` as UTF-8 bytes, the value of an unkeyed message."""
-    return encode_json(columns).cast("binary")
-
-
-def decode_json(text: str | Column, schema: T.StructType = MESSAGE_SCHEMA) -> tuple[Column, list[Column]]:
-    """Parse JSON text under ``schema``.
-
-    Returns ``(corrupt, fields)``: a boolean column that is true when the text
-    is empty, is not a JSON object, or holds a value that does not fit its
-    field (a quoted number, a fraction or overflow in an integer field, an
-    unreadable timestamp), and one column per schema field.  A field that does
-    not fit is null; a payload that is not an object gives all nulls.  Keys
-    are case-sensitive and unknown keys are ignored.
-    """
-    c = F.col(text) if isinstance(text, str) else text
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(
-        c,
-        with_corrupt,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
-    )
-    trimmed = F.regexp_replace(c, r"^\s+", "")
-    not_object = c.isNull() | ~trimmed.startswith("{")
-    corrupt = not_object | parsed[_CORRUPT].isNotNull()
-    fields = [
-        F.when(not_object, F.lit(None).cast(f.dataType)).otherwise(parsed[f.name]).alias(f.name)
-        for f in schema.fields
-    ]
-    return corrupt, fields
+    return encode_json(columns, names).cast("binary")
 
 
 def decode_topic_records(records: DataFrame, keep: Sequence[str] = ("msg_id", "publish_time")) -> DataFrame:
     """Typed transaction rows from topic records, one per record.
 
-    ``keep`` names record columns carried through (for example ``msg_id`` and
-    ``publish_time``).  Adds ``corrupt``.  The JSON is parsed once per record
-    into a struct column; the fields are then read from that struct.
+    ``keep`` names record columns carried through.  Adds ``corrupt``, which is
+    true when the payload is empty or not exactly one JSON object (then all
+    fields are null), or when a value does not fit its field (then that field
+    is null): text for a number, ``"NaN"`` included, a fraction or overflow in
+    an integer field, a number or unreadable text for a timestamp.  Keys are
+    case-sensitive and unknown keys are ignored.
     """
     text = payload_to_string("value")
-    with_corrupt = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
+    # As the only member of another object, a payload with anything after its
+    # object is no longer valid.
+    wrapped = F.concat(F.lit('{"message":'), text, F.lit("}"))
+    schema = T.StructType([T.StructField("message", MESSAGE_SCHEMA), T.StructField(_CORRUPT, T.StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
     # The parse goes through a one-element generator: later filters on
     # decoded fields cannot be pushed beneath it, so each record is parsed
     # exactly once however many fields and filters use the result.
@@ -77,20 +76,20 @@ def decode_topic_records(records: DataFrame, keep: Sequence[str] = ("msg_id", "p
         F.inline(
             F.array(
                 F.struct(
-                    F.from_json(
-                        text,
-                        with_corrupt,
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
-                    ).alias("_j"),
-                    (text.isNull() | ~F.regexp_replace(text, r"^\s+", "").startswith("{")).alias("_not_object"),
+                    F.from_json(wrapped, schema, options).alias("_j"),
+                    F.coalesce(~text.rlike(r"^\s*\{"), F.lit(True)).alias("_not_object"),
+                    F.regexp_extract_all(text, F.lit(_MISTYPED), F.lit(1)).alias("_mistyped"),
                 )
             )
         ),
     )
+    checked = [f.name for f in MESSAGE_SCHEMA.fields if isinstance(f.dataType, (T.DoubleType, T.TimestampType))]
     order = ["txn_id", "event_time"] + [f.name for f in MESSAGE_SCHEMA.fields if f.name not in ("txn_id", "event_time")]
-    types = {f.name: f.dataType for f in MESSAGE_SCHEMA.fields}
-    fields = [
-        F.when(F.col("_not_object"), F.lit(None).cast(types[n])).otherwise(F.col(f"_j.{n}")).alias(n) for n in order
-    ]
-    corrupt = (F.col("_not_object") | F.col(f"_j.{_CORRUPT}").isNotNull()).alias("corrupt")
-    return parsed.select(*keep, *fields, corrupt)
+    fields = []
+    for name in order:
+        unusable = F.col("_not_object")
+        if name in checked:
+            unusable = unusable | F.coalesce(F.array_contains("_mistyped", name), F.lit(False))
+        fields.append(F.when(~unusable, F.col(f"_j.message.{name}")).alias(name))
+    corrupt = F.col("_not_object") | F.col(f"_j.{_CORRUPT}").isNotNull() | (F.size("_mistyped") > 0)
+    return parsed.select(*keep, *fields, corrupt.alias("corrupt"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.numeric import nan_to_null
 from txnscore.schema import ACCOUNT_NUMERIC_FEATURES, ID, LABEL, STANDARD_TYPES
+from txnscore.session import ensure_checkpoint_dir
 
 ROLES = {"orig": "nameOrig", "dest": "nameDest"}
 
@@ -57,10 +58,14 @@ def attach_account_features(df: DataFrame, orig_stats: DataFrame | None = None,
     Left joins keep the row count; a missing account or mean gives 0.  The
     statistics tables grow with the number of accounts, so no broadcast is
     forced: adaptive execution broadcasts them when their measured size is
-    small and otherwise splits the partitions of hot accounts.
+    small and otherwise splits the partitions of hot accounts.  It can do so
+    only if no aggregate stands between shuffle and join, so statistics that
+    are computed here are stored first; pass stored ones otherwise.
     """
-    orig_stats = account_stats(df, "orig") if orig_stats is None else orig_stats
-    dest_stats = account_stats(df, "dest") if dest_stats is None else dest_stats
+    if orig_stats is None or dest_stats is None:
+        ensure_checkpoint_dir(df.sparkSession)
+    orig_stats = account_stats(df, "orig").checkpoint() if orig_stats is None else orig_stats
+    dest_stats = account_stats(df, "dest").checkpoint() if dest_stats is None else dest_stats
     out = df.join(orig_stats, "nameOrig", "left").join(dest_stats, "nameDest", "left")
     return out.withColumns(
         {

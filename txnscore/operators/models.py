@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.scoring import all_finite, decision, linear_score, probability
 
-MAX_TERMS = 10_000
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -36,10 +34,8 @@ class LinearModel:
 
 
 def load_linear_models(terms: DataFrame) -> dict[str, LinearModel]:
-    """Every model in a terms table, keyed by model name."""
-    rows = terms.orderBy("model_name", "position").limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError("model terms table is too large to hold as coefficients")
+    """Every model in a terms table, keyed by model name; filter the table to load fewer."""
+    rows = terms.orderBy("model_name", "position").collect()
     grouped: dict[str, list] = {}
     for r in rows:
         grouped.setdefault(r["model_name"], []).append(r)

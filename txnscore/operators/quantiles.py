@@ -4,7 +4,8 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not fit when one group holds a large share of
 the rows.  The exact routine here is a distributed selection instead:
 
-1. one pass counts the values of each group, with their minimum and maximum;
+1. one pass counts the values of each group, infinities apart, with the
+   smallest and largest finite value;
 2. while the value range that holds a target rank has more than
    ``max_exact`` values, one pass histograms that range into ``buckets``
    equal-width buckets (a partial aggregate) and keeps the bucket holding
@@ -50,19 +51,27 @@ def exact_quantiles(
     """
     spark = df.sparkSession
     data = _values(df, group, value).where(F.col("g").isNotNull())
+    finite = F.abs("v") < float("inf")
     rows = (
         data.groupBy("g")
-        .agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        .agg(
+            F.count("v").alias("n"),
+            F.count_if(F.col("v") == float("-inf")).alias("lowest"),
+            F.count_if(F.col("v") == float("inf")).alias("highest"),
+            F.min(F.when(finite, F.col("v"))).alias("lo"),
+            F.max(F.when(finite, F.col("v"))).alias("hi"),
+        )
         .limit(MAX_GROUPS + 1)
         .collect()
     )
     if len(rows) > MAX_GROUPS:
         raise ValueError(f"exact_quantiles supports at most {MAX_GROUPS} groups")
-    values = data.where(F.col("v").isNotNull())
+    values = data.where(finite)
 
     # One target per (group, 0-based rank) needed by the interpolation.
     targets: dict[tuple, dict] = {}
     plan: dict = {}
+    edges: dict[tuple, float] = {}  # ranks taken by infinities
     for r in rows:
         n = r["n"]
         plan[r["g"]] = {"n": n, "pos": []}
@@ -74,7 +83,13 @@ def exact_quantiles(
             k1 = min(k0 + 1, n - 1)
             plan[r["g"]]["pos"].append((k0, k1, pos - k0))
             for k in (k0, k1):
-                targets.setdefault((r["g"], k), {"lo": r["lo"], "hi": r["hi"], "below": 0, "cnt": n})
+                if k < r["lowest"]:
+                    edges[r["g"], k] = float("-inf")
+                elif k >= n - r["highest"]:
+                    edges[r["g"], k] = float("inf")
+                else:
+                    count = n - r["lowest"] - r["highest"]
+                    targets.setdefault((r["g"], k), {"lo": r["lo"], "hi": r["hi"], "below": r["lowest"], "cnt": count})
 
     ids = {key: i for i, key in enumerate(sorted(targets, key=lambda t: (str(t[0]), t[1])))}
     gtype = df.schema[group].dataType
@@ -101,8 +116,9 @@ def exact_quantiles(
         pending = [key for key, t in targets.items() if t["cnt"] > max_exact and t["lo"] < t["hi"]]
         if not pending:
             break
-        width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
-        bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
+        # Divided before they are subtracted, so that no range overflows.
+        width = F.col("hi") / F.lit(float(buckets)) - F.col("lo") / F.lit(float(buckets))
+        bucket = F.least(F.floor(F.col("v") / width - F.col("lo") / width), F.lit(buckets - 1)).cast("int")
         hist = (
             values.join(target_frame(pending), "g")
             .where(in_range)
@@ -139,7 +155,7 @@ def exact_quantiles(
     for g, info in plan.items():
         qs = []
         for k0, k1, frac in info["pos"]:
-            v0, v1 = chosen[ids[(g, k0)]], chosen[ids[(g, k1)]]
+            v0, v1 = (edges[g, k] if (g, k) in edges else chosen[ids[g, k]] for k in (k0, k1))
             qs.append(v0 if frac == 0 or v0 == v1 else v0 + frac * (v1 - v0))
         result[g] = {"n": info["n"], "q": qs if info["n"] else [None] * len(probs)}
     return result

@@ -42,7 +42,7 @@ def ingest_job(lines: DataFrame, topic: Topic, report_path: str) -> DataFrame:
     report = csv.validation_report(lines)
     report.write.mode("overwrite").parquet(report_path)
     accepted = csv.accepted_lines(lines)
-    publish(accepted.select(encode_json_bytes(FIELD_NAMES).alias("value"), "file_name", "line_no"), topic, ("file_name", "line_no"))
+    publish(accepted.select(encode_json_bytes(accepted, FIELD_NAMES).alias("value"), "file_name", "line_no"), topic, ("file_name", "line_no"))
     return lines.sparkSession.read.parquet(report_path)
 
 

@@ -18,14 +18,37 @@ in a single task:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnscore.functions.numeric import DOUBLE_PATTERN, INT_PATTERN, parse_double, parse_int
 from txnscore.schema import DOUBLE_FIELDS, FIELD_NAMES, INT_FIELDS
 
-# One field after a leading comma: a quoted field or a run of non-commas.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after a leading comma: a quoted field or a run of non-commas.  The
+# repeats are possessive: a group that may backtrack recurses once per character.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The physical lines of CSV files as ``file_name, line_no, line``.
+
+    ``path`` is a file, a folder or a pattern.  Large files are read in
+    splits; a line's number is its place in its split plus the lines of the
+    splits before, of which only one row each is summed.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    key = ["file_path", "split_start"]
+    splits = lines.groupBy(key).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(*key, "first", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    number = F.col("place") - F.col("first") + F.col("before") + 1
+    return lines.join(offsets, key).select("file_name", number.cast("int").alias("line_no"), "line")
 
 
 def split_fields(text: Column) -> Column:
@@ -47,14 +70,14 @@ def clean_text(lines: DataFrame) -> DataFrame:
 def bind_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their raw field texts bound by header name.
 
-    Output: ``file_name, line_no, n_fields, n_header, raw_<field>`` per
+    Output: ``file_name, line_no, line, n_fields, n_header, raw_<field>`` per
     non-blank data line.  ``raw_<field>`` is null when the header lacks the
     name or the line is too short to reach it.
     """
     cleaned = clean_text(lines)
     headers = cleaned.where(F.col("line_no") == 1).select("file_name", split_fields(F.col("text")).alias("header"))
     data = cleaned.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
-        "file_name", "line_no", split_fields(F.col("text")).alias("tokens")
+        "file_name", "line_no", "line", split_fields(F.col("text")).alias("tokens")
     )
     bound = data.join(headers, "file_name")
     raw = {}
@@ -64,6 +87,7 @@ def bind_lines(lines: DataFrame) -> DataFrame:
     return bound.select(
         "file_name",
         "line_no",
+        "line",
         F.size("tokens").alias("n_fields"),
         F.size("header").alias("n_header"),
         *[c.alias(n) for n, c in raw.items()],
@@ -102,6 +126,7 @@ def typed_lines(bound: DataFrame) -> DataFrame:
     return bound.select(
         "file_name",
         "line_no",
+        "line",
         *[_typed(n).alias(n) for n in FIELD_NAMES],
         bad_count.cast("int").alias("bad_fields"),
         reason.alias("reason"),
@@ -156,8 +181,8 @@ def split_good_bad(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good typed lines, quarantined lines with file_name, line_no, reason, bad_field, line)."""
     typed = typed_lines(bind_lines(lines))
     good = typed.where(F.col("reason").isNull()).select("file_name", "line_no", *FIELD_NAMES)
-    bad = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "bad_field")
-    return good, bad.join(lines.select("file_name", "line_no", "line"), ["file_name", "line_no"])
+    bad = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "bad_field", "line")
+    return good, bad
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

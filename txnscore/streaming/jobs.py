@@ -8,8 +8,7 @@ checkpoint.  Readers return the table as it stands.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,16 +56,20 @@ def scoring_sinks(out: str, console: bool = True) -> ScoringSinks:
 def run_scoring(
     spark: SparkSession,
     topic: Topic,
-    model: models.LinearModel,
+    model: models.LinearModel | PipelineModel,
     out: str,
     available_now: bool = True,
     wait: bool = True,
     max_per_trigger: int | None = None,
     console: bool = True,
 ) -> StreamingQuery:
-    """Score the topic with a balance model into predictions, archive, quarantine and alerts."""
+    """Score the topic into predictions, archive, quarantine and alerts.
+
+    ``model`` is a balance model: known coefficients or a saved pipeline.
+    """
     records = read_topic_stream(spark, topic, max_per_trigger)
-    query = start_scoring(records, balance_scorer(model), scoring_sinks(out, console), f"{out}/_checkpoint", available_now)
+    scorer = model.transform if isinstance(model, PipelineModel) else balance_scorer(model)
+    query = start_scoring(records, scorer, scoring_sinks(out, console), f"{out}/_checkpoint", available_now)
     return _run(query, wait)
 
 
@@ -195,14 +198,18 @@ def account_features_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_late_filter(
-    spark: SparkSession, topic: Topic, out: str, delay: str = "1 hour", available_now: bool = True, wait: bool = True
+    spark: SparkSession, topic: Topic, out: str, delay: str = "1 hour", available_now: bool = True, wait: bool = True,
+    max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Accepted messages that arrive within ``delay`` of the event-time watermark.
 
+    The watermark advances between micro-batches, so ``max_per_trigger`` must
+    bound them for rows of one run to be late against each other.
+
     Rows older than the watermark are dropped by the stateful step; message
     ids are unique, so the deduplication itself removes nothing else.
     """
-    accepted = sw.accepted_messages(read_topic_stream(spark, topic))
+    accepted = sw.accepted_messages(read_topic_stream(spark, topic, max_per_trigger))
     kept = (
         accepted.where(F.col("event_time").isNotNull())
         .withWatermark("event_time", delay)
@@ -214,6 +221,3 @@ def run_late_filter(
 
 def on_time_messages(spark: SparkSession, out: str) -> DataFrame:
     return read_all(spark, f"{out}/on_time")
-
-
-Scorer = Callable[[DataFrame], DataFrame]

@@ -79,7 +79,7 @@ def scoring_batch(score: Callable[[DataFrame], DataFrame], sinks: ScoringSinks)
                 write_batch(predictions, sinks.predictions, batch_id)
                 if sinks.alerts:
                     flagged = scored.where(F.col("probability") > sinks.alert_threshold)
-                    alerts = flagged.select(*ALERT_COLUMNS, encode_json(ALERT_COLUMNS).alias("message"))
+                    alerts = flagged.select(*ALERT_COLUMNS, encode_json(flagged, ALERT_COLUMNS).alias("message"))
                     write_batch(alerts, sinks.alerts, batch_id)
                 if sinks.console:
                     predictions.select("txn_id", "step", "amount", "is_fraud", "prediction").show(20, truncate=False)
