@@ -17,6 +17,9 @@ from tokenizers import Tokenizer
 
 # A chunk ends before a space that is followed by something else than white space.
 _CHUNKS = re.compile(r"(?= \S)")
+# Marks after a letter or digit are tokens of their own, so a word is encoded once for all
+# marks that may follow it.
+_MARKS = ".,;:!?#*$%&|)"
 _ODD_SPACE = re.compile(r"\s\s|\s\Z|\A\s")
 
 
@@ -46,20 +49,31 @@ class Encoder:
         return [array("i", e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _chunks(self, text: str) -> list[str]:
-        if self.special and self.special.search(text):
+        if self._special(text):
             return [text]
         if _ODD_SPACE.search(text):
             return _CHUNKS.split(text)
         first, *rest = text.split(" ")
         return [first, *[" " + chunk for chunk in rest]]
 
+    def _parts(self, chunk: str) -> tuple[str, ...]:
+        word = chunk.rstrip(_MARKS)
+        return (word, chunk[len(word) :]) if len(word) < len(chunk) and word[-1:].isalnum() and not self._special(chunk) else (chunk,)
+
+    def _special(self, text: str) -> bool:
+        return bool(self.special and self.special.search(text))
+
     def encode(self, texts: list[str | None]) -> list[array]:
         """The ids of every text; none for a null or empty one."""
         out = []
         for text in texts:
             chunks = self._chunks(text) if text else []
-            new = [c for c in dict.fromkeys(chunks) if c not in self.known]
+            parts = {c: self._parts(c) for c in dict.fromkeys(chunks) if c not in self.known}
+            new = [p for p in dict.fromkeys(p for both in parts.values() for p in both) if p not in self.known]
             fresh = dict(zip(new, self._encode(new))) if new else {}
+            for chunk, both in parts.items():
+                if len(both) > 1:
+                    fresh[chunk] = array("i", [i for p in both for i in (self.known.get(p) or fresh[p])])
             ids = array("i")
             for chunk in chunks:
                 ids += self.known.get(chunk) or fresh.get(chunk) or array("i")

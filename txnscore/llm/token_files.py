@@ -81,13 +81,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids``; ``start`` counts the ids of all documents before.
 
     The files' totals are read from their narrow columns alone and summed over
-    one row per file.  Filters on ``doc_id`` reach the stripes' statistics and
+    one row per file; so small a table goes to every executor, and ids are not
+    shuffled.  Filters on ``doc_id`` reach the stripes' statistics and
     Bloom filters.
     """
     rows = spark.read.orc(path)
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("part_offset"))
-    return rows.join(offsets, "part").select(
+    return rows.join(F.broadcast(offsets), "part").select(
         "doc_id", (F.col("part_offset") + F.col("part_start")).alias("start"), F.col("n_tokens").cast("bigint"), "ids"
     )
