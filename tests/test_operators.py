@@ -136,3 +136,23 @@ def test_newton_matches_numpy_and_reload(spark, six, scratch):
     before = {r["txn_id"]: r["prediction"] for r in pipe.transform(six).collect()}
     after = {r["txn_id"]: r["prediction"] for r in tr.load_model(scratch).transform(six).collect()}
     assert before == after == {1: 0.0, 2: 0.0, 3: 1.0, 4: 1.0, 5: 0.0, 6: 0.0}
+
+
+def test_fit_ends_on_separable_rows(spark):
+    """Classes that a line divides, with features of very different size: the penalty alone bounds the weights."""
+    rows = [(1e6 + 1e3 * k, 1e6 + 1e3 * k + k % 2, int(k > 12)) for k in range(25)]
+    df = spark.createDataFrame(rows, "a double, b double, isFraud int")
+    model = fit_logistic(df, ["a", "b"], max_iter=100)
+    scores = [model.intercept + model.weights["a"] * a + model.weights["b"] * b for a, b, _ in rows]
+    assert [int(s > 0) for s in scores] == [y for _, _, y in rows]
+    # At the minimum, the gradient of the penalised loss is zero.
+    left = np.array([1 / (1 + np.exp(-s)) - y for s, (_, _, y) in zip(scores, rows)])
+    slope = left @ np.array([[1.0, a, b] for a, b, _ in rows]) + [0, model.weights["a"], model.weights["b"]]
+    assert np.allclose(slope / [1, 1e6, 1e6], 0, atol=1e-6)
+
+
+def test_one_hot_rows_cover_every_category(spark):
+    df = spark.createDataFrame([(1, "B"), (1, "B"), (2, None), (3, "A")], "txn_id bigint, type string")
+    found = sorted(tuple(r) for r in feat.one_hot_long(df).collect())
+    assert found == [(1, "A", 0), (1, "B", 1), (2, "A", 0), (2, "B", 0), (3, "A", 1), (3, "B", 0)]
+    assert feat.one_hot_long(df.where("txn_id = 2")).count() == 0

@@ -87,14 +87,6 @@ def type_vocabulary(df: DataFrame, column: str = "type") -> DataFrame:
     return distinct.withColumn("position", (F.row_number().over(Window.orderBy("category")) - 1).cast("int"))
 
 
-def fitted_categories(df: DataFrame, column: str = "type", limit: int = 10_000) -> list[str]:
-    """The vocabulary as a driver-side list, refusing unbounded vocabularies."""
-    rows = type_vocabulary(df, column).orderBy("position").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} categories in {column}")
-    return [r["category"] for r in rows]
-
-
 def type_indicators(categories: Sequence[str], column: str = "type") -> dict[str, Column]:
     """``type_<category>`` = 1 when the value equals the category exactly, else 0."""
     return {
@@ -102,14 +94,15 @@ def type_indicators(categories: Sequence[str], column: str = "type") -> dict[str
     }
 
 
-def one_hot_long(df: DataFrame, categories: Sequence[str], column: str = "type") -> DataFrame:
-    """One row per input row and category with a 0/1 indicator.
+def one_hot_long(df: DataFrame, column: str = "type") -> DataFrame:
+    """One row per distinct transaction and category of ``df`` with a 0/1 indicator.
 
-    Categories are a fitted vocabulary, expanded per row with a generator
-    rather than a join.
+    The categories are one array, found by a scalar subquery and expanded per
+    row with a generator rather than a join.
     """
-    cats = F.array(*[F.lit(c) for c in categories])
-    return df.select(ID, F.col(column).alias("_v"), F.explode(cats).alias("category")).select(
+    categories = df.agg(F.collect_set(column).alias("categories")).scalar()
+    rows = distinct_rows(df.select(ID, column)).select(ID, F.col(column).alias("_v"), categories.alias("_all"))
+    return rows.select(ID, "_v", F.explode("_all").alias("category")).select(
         ID, "category", F.when(F.col("_v") == F.col("category"), 1).otherwise(0).cast("int").alias("indicator")
     )
 

@@ -97,9 +97,7 @@ def type_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_type(spark: SparkSession, folder: str) -> DataFrame:
     """Type indicators per distinct transaction and category, long form."""
-    df = history(spark, folder)
-    categories = feat.fitted_categories(df)
-    return feat.one_hot_long(feat.distinct_rows(df.select(ID, "type")), categories)
+    return feat.one_hot_long(history(spark, folder))
 
 
 def time_features_from_step(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnscore.functions.scoring import all_finite
 from txnscore.operators import features as feat
-from txnscore.operators import models
+from txnscore.operators import models, windows
+from txnscore.schema import ACCOUNT_NUMERIC_FEATURES
 from txnscore.sources.topic import Topic, read_topic_stream
 from txnscore.streaming import windows as sw
 from txnscore.streaming.scoring import ScoringSinks, balance_scorer, start_scoring
@@ -116,17 +118,20 @@ def windowed_counts_table(spark: SparkSession, out: str) -> DataFrame:
 def run_frequency_spikes(
     spark: SparkSession, topic: Topic, out: str, delay: str = "4 days", available_now: bool = True, wait: bool = True
 ) -> StreamingQuery:
-    """Per-account daily counts in state; account-day flags upserted to a table."""
+    """Transactions per paying account and UTC day, from which :func:`flagged_spikes` finds busy days.
+
+    A day's rows are combined before they are shuffled, so a busy account
+    costs no more than one row per task and day.
+    """
     rows = sw.first_per_transaction(sw.accepted_messages(read_topic_stream(spark, topic)), delay)
-    updates = sw.frequency_spike_updates(rows)
-    return _run(_upsert_query(updates, f"{out}/spikes", f"{out}/_checkpoint", available_now), wait)
+    daily = sw.windowed_counts(rows, size="1 day")
+    return _run(_upsert_query(daily, f"{out}/daily", f"{out}/_checkpoint", available_now), wait)
 
 
 def flagged_spikes(spark: SparkSession, out: str) -> DataFrame:
-    latest = read_latest(spark, f"{out}/spikes", ["nameOrig", "day_no"])
-    return latest.where(F.col("flagged")).select(
-        "nameOrig", F.date_from_unix_date("day_no").alias("day"), "txn_count", "prior_mean"
-    )
+    """Days on which a quiet paying account turned busy, by the daily counts as they stand."""
+    latest = read_latest(spark, f"{out}/daily", ["nameOrig", "window_start"])
+    return windows.frequency_spikes(latest.select("nameOrig", feat.utc_day("window_start").alias("day"), "txn_count"))
 
 
 def run_window_prediction_counts(
@@ -165,7 +170,7 @@ def run_account_features(
     orig_stats: DataFrame,
     dest_stats: DataFrame,
     out: str,
-    model: models.LinearModel | None = None,
+    model: models.LinearModel | PipelineModel | None = None,
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
@@ -173,16 +178,21 @@ def run_account_features(
 
     A stream-static join per micro-batch: the statistics tables stay fixed
     while the stream runs.  Rows are upserted by txn_id, so a redelivered
-    transaction keeps one row.
+    transaction keeps one row.  ``model`` is an account model: known
+    coefficients or a saved pipeline; rows that lack a finite feature are not
+    scored.
     """
     accepted = sw.accepted_messages(read_topic_stream(spark, topic))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = feat.attach_account_features(df.dropDuplicates(["txn_id"]), orig_stats, dest_stats)
-        if model is not None:
+        if isinstance(model, PipelineModel):
+            usable = rows.where(all_finite(ACCOUNT_NUMERIC_FEATURES))
+            rows = model.transform(usable).select("txn_id", "step", "amount", F.col("isFraud").alias("is_fraud"), "score", "prediction")
+        elif model is not None:
             categories = [f[len("type_"):] for f in model.features if f.startswith("type_")]
             rows = models.score_rows(rows.where(F.col("step").isNotNull()).withColumns(feat.type_indicators(categories)), model)
-            rows = rows.select("txn_id", F.col("isFraud").alias("is_fraud"), "score", "prediction")
+            rows = rows.select("txn_id", "step", "amount", F.col("isFraud").alias("is_fraud"), "score", "prediction")
         else:
             rows = rows.select("txn_id", "orig_freq", "mean_orig", "dest_freq", "mean_dest")
         write_batch(rows, f"{out}/features", batch_id)
