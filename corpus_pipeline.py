@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.llm import decontamination, ngram_join, quality_classifier, quality_rules
+from txnscore.llm import decontamination, ngram_join, packing, quality_classifier, quality_rules
 from txnscore.llm.queries import pack_documents
 from txnscore.llm.storage import saved
 from txnscore.sources.tables import read_table
@@ -48,8 +48,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize what is left and place it in training sequences of 4096 tokens."""
-    return pack_documents(docs)
+    """Tokenize what is left and join it into training sequences of at most 4096 token ids."""
+    return packing.sequences(pack_documents(docs))
 
 
 STAGES = [

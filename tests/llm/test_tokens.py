@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.rows import ODD, docs, words
 from txnscore.llm import packing
 from txnscore.llm.checksums import with_ids_crc32
@@ -62,6 +63,17 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert sum(len(r["ids"]) for r in packing.sequences(packed).collect()) == total
 
 
+def test_pipeline_ends_with_the_ids_of_every_document(spark):
+    texts = [*TEXTS, words(5000, 2)]
+    found = defaultdict(dict)
+    for r in corpus_pipeline.pack_sequences(spark, docs(spark, texts), "").collect():
+        assert len(r["ids"]) == sum(p["length"] for p in r["pieces"]) <= 4096
+        for p in r["pieces"]:
+            found[p["doc_id"]][p["start"]] = r["ids"][p["offset"] : p["offset"] + p["length"]]
+    joined = [[i for _, ids in sorted(found[doc].items()) for i in ids] for doc in range(len(texts))]
+    assert joined == [plain_ids("word_bpe_49k.json", t) + [1] for t in texts]
+
+
 def test_packing_odd_lengths(spark):
     table = spark.createDataFrame([(n,) for n in [None, 0, -1, 10, 10, 7, 3, 3, 4]], "length bigint")
     out = packing.pack(table.selectExpr("length", "'clash' as offset"), 10).collect()

@@ -18,7 +18,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,20 +80,17 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     replaced.
     """
     pieces = pieces.drop("sequence_id", "offset", "pack_part", "pack_rank")
-    numbered_type = T.StructType(
-        [*pieces.schema, T.StructField("pack_part", T.IntegerType()), T.StructField("pack_rank", T.LongType())]
-    )
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            lengths = pd.Series(batch.column(length).fill_null(0).to_numpy())
-            ranks = lengths.groupby(lengths).cumcount() + lengths.map(lambda n: seen[n])
+    def rank(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen = Counter()
+        for lengths in batches:
+            lengths = lengths.fillna(0)
+            yield lengths.groupby(lengths).cumcount() + lengths.map(lambda n: seen[n])
             seen.update(lengths.value_counts().to_dict())
-            columns = [*batch.columns, pa.array([part] * len(lengths), pa.int32()), pa.array(ranks, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=numbered_type.names)
 
-    numbered = saved(pieces.mapInArrow(number, numbered_type), "pack")
+    # Only lengths go through Python here; the ids stay where they are.
+    ranks = F.pandas_udf(rank, "bigint").asNondeterministic()(length)
+    numbered = saved(pieces.withColumns({"pack_part": F.spark_partition_id(), "pack_rank": ranks}), "pack")
     counts = saved(numbered.groupBy("pack_part", length).agg(F.count(F.lit(1)).alias("pieces")), "pack-counts")
     supply = {row[0]: row[1] for row in counts.groupBy(length).agg(F.sum("pieces")).where(F.col(length) > 0).collect()}
     if supply and max(supply) > capacity:
@@ -154,7 +150,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Dat
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.of(tokenizer)
-        for batch in batches:
+        # Few texts at a time, so that a worker never holds the ids of a whole batch.
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             rows, parts, numbers, starts = [], [], [], []
             for row, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
                 ids.append(end_id)
@@ -176,10 +173,16 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Dat
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The packed token ids, one row per sequence: ``sequence_id, ids``.
+    """The packed token ids, one row per sequence: ``sequence_id, ids, pieces``.
 
-    Each group holds at most one sequence's worth of ids.
+    ``pieces`` lists the other columns of the pieces in the order of their
+    ids.  Each group holds at most one sequence's worth of ids.
     """
-    pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    others = [c for c in packed.columns if c not in ("sequence_id", "offset", "ids")]
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "ids", *others)))
     joined = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(pieces.alias("pieces"))
-    return joined.select("sequence_id", F.flatten(F.col("pieces.ids")).alias("ids"))
+    return joined.select(
+        "sequence_id",
+        F.flatten(F.col("pieces.ids")).alias("ids"),
+        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
+    )

@@ -77,14 +77,15 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus as token pieces, each with its place in training sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """The corpus as token pieces, each with its place in training sequences and the checksum of its ids."""
+    packed = with_ids_crc32(pack_documents(read_table(spark, folder, "documents")))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack documents; a piece's ids are reduced to their checksum."""
+    """Tokenize documents and give every piece, with its ids, a place in sequences of 4096 tokens."""
     pieces = packing.tokenize(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=SEQUENCE_TOKENS)
-    return packing.pack(with_ids_crc32(pieces), SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
