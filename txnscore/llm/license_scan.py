@@ -17,7 +17,11 @@ from txnscore.llm.storage import saved
 
 # A line that opens with a copyright mark, after anything but letters and digits.  The word
 # alone is no mark: licences speak of copyright holders, and may be wrapped before the word.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|\d{4}|by\b|:)|\(c\)|©|all rights reserved)[^\n]*$"
+# With a capital and a name or a blank to fill in after it, it is one, with or without a year.
+_NAMED = r"(?-i:Copyright[ \t]+(?:[Tt]he[ \t]+)?(?!(?:Holder|Owner|Licen[cs]e|Notice|Law|Act|Right|Statement|Treat(?:y|ie))s?\b)[\p{Lu}\[{<])"
+COPYRIGHT_LINE = (
+    r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|\d{4}|by\b|:)|" + _NAMED + r"|\(c\)|©|all rights reserved)[^\n]*$"
+)
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Lower case, with c and z folded into s.
 _FOLDED = "absdefghijklmnopqrstuvwxys"
