@@ -24,6 +24,7 @@ from txnscore.llm import (
     warc,
 )
 from txnscore.llm.checksums import with_ids_crc32
+from txnscore.llm.storage import saved
 from txnscore.session import run_folder
 from txnscore.sources.tables import read_table
 
@@ -85,7 +86,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Tokenize documents and give every piece, with its ids, a place in sequences of 4096 tokens."""
     pieces = packing.tokenize(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    # Stored first, so that only the workers that encode texts load the tokenizer and its memory of words.
+    return packing.pack(saved(pieces, "pieces"), SEQUENCE_TOKENS)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
