@@ -52,6 +52,45 @@ def test_payloads_that_do_not_fit(spark):
     assert out[3]["event_time"] is None and out[8]["event_time"] is not None
 
 
+def test_nested_values_do_not_count_for_the_fields_of_the_message(spark):
+    payloads = [
+        '{"txn_id":1,"amount":2.5,"meta":{"amount":"2.50 EUR","event_time":7}}',
+        '{"meta":[{"amount":"x"},{"amount":"NaN"}],"amount":3,"event_time":"2026-03-01T00:00:00Z"}',
+        '{"meta":{"amount":"x"},"amount":"NaN"}',
+        '{"meta":{"event_time":"x"},"event_time":12}',
+    ]
+    out = decode_topic_records(records(spark, payloads)).orderBy("msg_id").collect()
+    assert [(r["amount"], r["corrupt"]) for r in out] == [(2.5, False), (3.0, False), (None, True), (None, True)]
+
+
+def test_numbers_written_as_text_are_repaired_on_request(spark):
+    payloads = [
+        '{"txn_id":"12","amount":" 2.5 ","step":"3","meta":{"step":"x"}}',
+        '{"txn_id":1,"amount":"1,234.50"}',
+        '{"txn_id":1,"step":"2.5"}',
+        '{"txn_id":"99999999999999999999"}',
+        '{"txn_id":1,"step":2.5}',
+        '{"txn_id":1,"amount":"NaN","oldbalanceOrg":null}',
+        '{"txn_id":"1"} trailing',
+        '{"txn_id":"1","event_time":5}',
+        '{"txn_id":"1","event_time":"soon"}',
+        '{"txn_id":"1","amount":tr',
+        "",
+    ]
+    out = decode_topic_records(records(spark, payloads), text_numbers=True).orderBy("msg_id").collect()
+    assert (out[0]["txn_id"], out[0]["amount"], out[0]["step"]) == (12, 2.5, 3)
+    assert math.isnan(out[5]["amount"])
+    assert [r["corrupt"] for r in out] == [False, True, True, True, True, False, True, True, True, True, True]
+
+
+def test_csv_fields_with_line_ends_inside_quotes(spark):
+    header = "nameOrig,step,amount"
+    lines = [header, '"C1\rX",1,2\r', '"C2\u2028",2,3', 'C3\r\u2028,"4",5', '"a","6",7']
+    table = spark.createDataFrame([("f.csv", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    out = parse_lenient(table).orderBy("line_no").collect()
+    assert [(r["nameOrig"], r["step"]) for r in out] == [("C1\rX", 1), ("C2\u2028", 2), ("C3\r\u2028", 4), ("a", 6)]
+
+
 def test_csv_files_with_long_quoted_fields(spark, scratch):
     long = "x, " * 40_000
     with open(f"{scratch}/a.csv", "w") as file:

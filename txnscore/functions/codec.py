@@ -4,20 +4,29 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnscore.functions.numeric import parse_double, parse_int, parse_long, strip_space
 from txnscore.schema import MESSAGE_SCHEMA
 
 _CORRUPT = "_corrupt_record"
-
-# Names of number fields that hold text, and of time fields that hold a number: Spark's
-# reader takes "NaN" for a number and a number for seconds.  A name inside a string
-# value cannot match, since its quotes are escaped there.
-_MISTYPED = r'"((?:{})(?="\s*:\s*")|(?:{})(?="\s*:\s*[-0-9]))"'.format(
-    *("|".join(f.name for f in MESSAGE_SCHEMA.fields if isinstance(f.dataType, kind)) for kind in (T.DoubleType, T.TimestampType))
+_CONVERT = {T.IntegerType: parse_int, T.LongType: parse_long, T.DoubleType: parse_double}
+
+_NUMBERS = [f.name for f in MESSAGE_SCHEMA.fields if isinstance(f.dataType, T.NumericType)]
+_DOUBLES = [f.name for f in MESSAGE_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
+_TIMES = [f.name for f in MESSAGE_SCHEMA.fields if isinstance(f.dataType, T.TimestampType)]
+
+# Spark's reader takes the string "NaN" for a number and a number for seconds.  Payloads
+# that may hold such a value, in a nested object perhaps, are read a second time with
+# these fields as variants, which know the type each value was written in.
+_SUSPECT = r'"(?:(?:{})"\s*:\s*"|(?:{})"\s*:\s*[-0-9])'.format("|".join(_DOUBLES), "|".join(_TIMES))
+_AS_WRITTEN = T.StructType(
+    [T.StructField(f.name, T.VariantType() if f.name in _NUMBERS + _TIMES else f.dataType) for f in MESSAGE_SCHEMA.fields]
 )
 
 
@@ -52,7 +61,9 @@ def encode_json_bytes(columns: DataFrame, names: Sequence[str] | None = None) ->
     return encode_json(columns, names).cast("binary")
 
 
-def decode_topic_records(records: DataFrame, keep: Sequence[str] = ("msg_id", "publish_time")) -> DataFrame:
+def decode_topic_records(
+    records: DataFrame, keep: Sequence[str] = ("msg_id", "publish_time"), text_numbers: bool = False
+) -> DataFrame:
     """Typed transaction rows from topic records, one per record.
 
     ``keep`` names record columns carried through.  Adds ``corrupt``, which is
@@ -60,14 +71,21 @@ def decode_topic_records(records: DataFrame, keep: Sequence[str] = ("msg_id", "p
     fields are null), or when a value does not fit its field (then that field
     is null): text for a number, ``"NaN"`` included, a fraction or overflow in
     an integer field, a number or unreadable text for a timestamp.  Keys are
-    case-sensitive and unknown keys are ignored.
+    case-sensitive; unknown keys are ignored, with all that is nested in them.
+
+    With ``text_numbers``, a number field that holds a string takes the number
+    written in that string, white space around it ignored.
     """
     text = payload_to_string("value")
     # As the only member of another object, a payload with anything after its
     # object is no longer valid.
     wrapped = F.concat(F.lit('{"message":'), text, F.lit("}"))
-    schema = T.StructType([T.StructField("message", MESSAGE_SCHEMA), T.StructField(_CORRUPT, T.StringType())])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+
+    def parse(fields: T.StructType) -> Column:
+        return F.from_json(wrapped, T.StructType([T.StructField("message", fields), T.StructField(_CORRUPT, T.StringType())]), options)
+
+    as_written = parse(_AS_WRITTEN)
     # The parse goes through a one-element generator: later filters on
     # decoded fields cannot be pushed beneath it, so each record is parsed
     # exactly once however many fields and filters use the result.
@@ -76,20 +94,35 @@ def decode_topic_records(records: DataFrame, keep: Sequence[str] = ("msg_id", "p
         F.inline(
             F.array(
                 F.struct(
-                    F.from_json(wrapped, schema, options).alias("_j"),
+                    parse(MESSAGE_SCHEMA).alias("_j"),
                     F.coalesce(~text.rlike(r"^\s*\{"), F.lit(True)).alias("_not_object"),
-                    F.regexp_extract_all(text, F.lit(_MISTYPED), F.lit(1)).alias("_mistyped"),
+                    (as_written if text_numbers else F.when(text.rlike(_SUSPECT), as_written)).alias("_w"),
                 )
             )
         ),
     )
-    checked = [f.name for f in MESSAGE_SCHEMA.fields if isinstance(f.dataType, (T.DoubleType, T.TimestampType))]
-    order = ["txn_id", "event_time"] + [f.name for f in MESSAGE_SCHEMA.fields if f.name not in ("txn_id", "event_time")]
-    fields = []
-    for name in order:
-        unusable = F.col("_not_object")
-        if name in checked:
-            unusable = unusable | F.coalesce(F.array_contains("_mistyped", name), F.lit(False))
-        fields.append(F.when(~unusable, F.col(f"_j.message.{name}")).alias(name))
-    corrupt = F.col("_not_object") | F.col(f"_j.{_CORRUPT}").isNotNull() | (F.size("_mistyped") > 0)
-    return parsed.select(*keep, *fields, corrupt.alias("corrupt"))
+
+    def written(name: str, kinds: str) -> Column:
+        """Whether the field was written as one of these kinds of JSON value."""
+        return F.coalesce(F.schema_of_variant(F.col(f"_w.message.{name}")).rlike(f"^({kinds})"), F.lit(False))
+
+    fields, misfits = {}, [F.col("_not_object")]
+    for field in MESSAGE_SCHEMA.fields:
+        name, value = field.name, F.col(f"_j.message.{field.name}")
+        if name in _TIMES:
+            wrong = written(name, "BIGINT|DECIMAL|DOUBLE")
+            value = F.when(~wrong, value)
+            misfits.append(wrong)
+        elif text_numbers and name in _NUMBERS:
+            number = F.try_variant_get(F.col(f"_w.message.{name}"), "$", "string")
+            value = F.when(written(name, "STRING"), _CONVERT[type(field.dataType)](strip_space(number))).otherwise(value)
+        elif name in _DOUBLES:
+            wrong = written(name, "STRING")
+            value = F.when(~wrong, value)
+            misfits.append(wrong)
+        if text_numbers and name in _NUMBERS + _TIMES:
+            misfits.append(written(name, "(?!VOID)") & value.isNull())
+        fields[name] = F.when(~F.col("_not_object"), value).alias(name)
+    misfits.append(F.col(f"_w.{_CORRUPT}" if text_numbers else f"_j.{_CORRUPT}").isNotNull())
+    order = ["txn_id", "event_time"] + [name for name in fields if name not in ("txn_id", "event_time")]
+    return parsed.select(*keep, *[fields[name] for name in order], reduce(or_, misfits).alias("corrupt"))

@@ -36,7 +36,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     splits; a line's number is its place in its split plus the lines of the
     splits before, of which only one row each is summed.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -56,13 +56,13 @@ def split_fields(text: Column) -> Column:
     tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
     return F.transform(
         tokens,
-        lambda t: F.when(t.rlike(r'^".*"$'), F.replace(F.regexp_extract(t, r'^"(.*)"$', 1), F.lit('""'), F.lit('"'))).otherwise(t),
+        lambda t: F.when(t.rlike(r'(?s)^".*"\z'), F.replace(F.regexp_extract(t, r'(?s)^"(.*)"\z', 1), F.lit('""'), F.lit('"'))).otherwise(t),
     )
 
 
 def clean_text(lines: DataFrame) -> DataFrame:
     """Add ``text``: the line without trailing CR and, on line 1, without BOM."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^﻿", "")).otherwise(text)
     return lines.withColumn("text", text)
 

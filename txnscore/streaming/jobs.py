@@ -17,11 +17,17 @@ from txnscore.functions.scoring import all_finite
 from txnscore.operators import features as feat
 from txnscore.operators import models, windows
 from txnscore.schema import ACCOUNT_NUMERIC_FEATURES
+from txnscore.session import settings
 from txnscore.sources.topic import Topic, read_topic_stream
 from txnscore.streaming import windows as sw
 from txnscore.streaming.scoring import ScoringSinks, balance_scorer, start_scoring
 from txnscore.streaming.sinks import read_all, read_latest, write_batch
 
+ONE_STATEFUL_STEP = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
@@ -217,7 +223,9 @@ def run_late_filter(
     bound them for rows of one run to be late against each other.
 
     Rows older than the watermark are dropped by the stateful step; message
-    ids are unique, so the deduplication itself removes nothing else.
+    ids are unique, so the deduplication itself removes nothing else.  It is
+    the only stateful step, so rows are held against the newest watermark, not
+    that of the batch before, and no empty batches are needed to catch up.
     """
     accepted = sw.accepted_messages(read_topic_stream(spark, topic, max_per_trigger))
     kept = (
@@ -226,7 +234,9 @@ def run_late_filter(
         .dropDuplicatesWithinWatermark(["msg_id"])
         .select("msg_id", "txn_id", "event_time", "publish_time")
     )
-    return _run(_upsert_query(kept, f"{out}/on_time", f"{out}/_checkpoint", available_now, "append"), wait)
+    with settings(spark, ONE_STATEFUL_STEP):
+        query = _upsert_query(kept, f"{out}/on_time", f"{out}/_checkpoint", available_now, "append")
+    return _run(query, wait)
 
 
 def on_time_messages(spark: SparkSession, out: str) -> DataFrame:
