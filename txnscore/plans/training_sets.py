@@ -14,7 +14,7 @@ from txnscore.operators import features as feat
 from txnscore.operators import sampling
 from txnscore.operators.profile import class_means
 from txnscore.schema import ID, LABEL
-from txnscore.session import ensure_checkpoint_dir
+from txnscore.session import materialize
 from txnscore.sources.tables import history
 
 SAMPLE_FRACTION = 0.1
@@ -37,12 +37,6 @@ MEAN_FEATURES = [
 ]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def balanced_history(spark: SparkSession, folder: str, seed: int = BALANCE_SEED) -> DataFrame:
     return materialize(sampling.balance_classes(history(spark, folder), seed))
 
