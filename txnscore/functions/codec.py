@@ -102,27 +102,32 @@ def decode_topic_records(
         ),
     )
 
-    def written(name: str, kinds: str) -> Column:
-        """Whether the field was written as one of these kinds of JSON value."""
-        return F.coalesce(F.schema_of_variant(F.col(f"_w.message.{name}")).rlike(f"^({kinds})"), F.lit(False))
+    def written(name: str) -> Column:
+        """The kind of JSON value that the field was written as."""
+        return F.coalesce(F.schema_of_variant(F.col(f"_w.message.{name}")), F.lit(""))
 
-    fields, misfits = {}, [F.col("_not_object")]
-    for field in MESSAGE_SCHEMA.fields:
+    def typed(field: T.StructField) -> Column:
         name, value = field.name, F.col(f"_j.message.{field.name}")
+        if text_numbers and name in _NUMBERS:
+            number = strip_space(F.try_variant_get(F.col(f"_w.message.{name}"), "$", "string"))
+            return F.when(written(name) == "STRING", _CONVERT[type(field.dataType)](number)).otherwise(value)
         if name in _TIMES:
-            wrong = written(name, "BIGINT|DECIMAL|DOUBLE")
-            value = F.when(~wrong, value)
-            misfits.append(wrong)
-        elif text_numbers and name in _NUMBERS:
-            number = F.try_variant_get(F.col(f"_w.message.{name}"), "$", "string")
-            value = F.when(written(name, "STRING"), _CONVERT[type(field.dataType)](strip_space(number))).otherwise(value)
-        elif name in _DOUBLES:
-            wrong = written(name, "STRING")
-            value = F.when(~wrong, value)
-            misfits.append(wrong)
-        if text_numbers and name in _NUMBERS + _TIMES:
-            misfits.append(written(name, "(?!VOID)") & value.isNull())
-        fields[name] = F.when(~F.col("_not_object"), value).alias(name)
-    misfits.append(F.col(f"_w.{_CORRUPT}" if text_numbers else f"_j.{_CORRUPT}").isNotNull())
-    order = ["txn_id", "event_time"] + [name for name in fields if name not in ("txn_id", "event_time")]
-    return parsed.select(*keep, *[fields[name] for name in order], reduce(or_, misfits).alias("corrupt"))
+            return F.when(~written(name).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)
+        return F.when(written(name) != "STRING", value) if name in _DOUBLES else value
+
+    watched = _NUMBERS + _TIMES if text_numbers else _DOUBLES + _TIMES
+    absent = F.array(*[written(name).isin("", "VOID") for name in watched])
+    # A second generator, so that each value is converted once for itself and for the flag.
+    values = parsed.select(
+        *keep,
+        "_not_object",
+        F.col(f"_w.{_CORRUPT}" if text_numbers else f"_j.{_CORRUPT}").isNotNull().alias("_misread"),
+        F.inline(F.array(F.struct(*[typed(f).alias(f.name) for f in MESSAGE_SCHEMA.fields], absent.alias("_absent")))),
+    )
+    lost = [~F.col("_absent")[i] & F.col(name).isNull() for i, name in enumerate(watched)]
+    order = ["txn_id", "event_time"] + [f.name for f in MESSAGE_SCHEMA.fields if f.name not in ("txn_id", "event_time")]
+    return values.select(
+        *keep,
+        *[F.when(~F.col("_not_object"), F.col(name)).alias(name) for name in order],
+        reduce(or_, lost, F.col("_not_object") | F.col("_misread")).alias("corrupt"),
+    )

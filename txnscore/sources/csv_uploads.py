@@ -32,13 +32,16 @@ _FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The physical lines of CSV files as ``file_name, line_no, line``.
 
-    ``path`` is a file, a folder or a pattern.  Large files are read in
+    ``path`` is a file, a folder (with those in it) or a pattern.  A file in a
+    folder below ``path`` is named with that folder.  Large files are read in
     splits; a line's number is its place in its split plus the lines of the
     splits before, of which only one row each is summed.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    below = F.substring_index("_metadata.file_path", path.rstrip("/").split("://")[-1] + "/", -1)
+    nested = below.contains("/") & (below != F.col("_metadata.file_path"))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.when(nested, below).otherwise(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
@@ -154,9 +157,13 @@ def files_with_header_only(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_name").distinct()
 
 
-def validation_report(lines: DataFrame) -> DataFrame:
-    """:func:`validate_files` over every file, including files without data lines."""
-    per_file = validate_files(typed_lines(bind_lines(lines)))
+def validation_report(lines: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+    """:func:`validate_files` over every file, including files without data lines.
+
+    Here and below, pass the stored rows of :func:`typed_lines` as ``typed`` to
+    parse the lines once for several results.
+    """
+    per_file = validate_files(typed_lines(bind_lines(lines)) if typed is None else typed)
     files = files_with_header_only(lines)
     return (
         files.join(per_file, "file_name", "left")
@@ -170,16 +177,16 @@ def validation_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(lines: DataFrame) -> DataFrame:
+def accepted_lines(lines: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Typed data lines of files in which every data line is good."""
-    typed = typed_lines(bind_lines(lines))
+    typed = typed_lines(bind_lines(lines)) if typed is None else typed
     rejected = typed.where(F.col("reason").isNotNull()).select("file_name").distinct()
     return typed.join(rejected, "file_name", "left_anti").select("file_name", "line_no", *FIELD_NAMES)
 
 
-def split_good_bad(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_good_bad(lines: DataFrame, typed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(good typed lines, quarantined lines with file_name, line_no, reason, bad_field, line)."""
-    typed = typed_lines(bind_lines(lines))
+    typed = typed_lines(bind_lines(lines)) if typed is None else typed
     good = typed.where(F.col("reason").isNull()).select("file_name", "line_no", *FIELD_NAMES)
     bad = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "bad_field", "line")
     return good, bad

@@ -1,11 +1,12 @@
-"""Stored predictions: read back, report, and merge fresh scores in by key."""
+"""The store of predictions: read back, and merge fresh scores in by transaction."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.schema import PREDICTION_COLUMNS
+from txnscore.schema import ID, PREDICTION_COLUMNS
+from txnscore.sources.keyed_table import merge_keyed
 
 STORE_COLUMNS = PREDICTION_COLUMNS + ["model_version", "scored_at"]
 
@@ -15,14 +16,11 @@ def read_predictions(store: DataFrame) -> DataFrame:
     return store.select(*PREDICTION_COLUMNS)
 
 
-def merge_predictions(store: DataFrame, fresh: DataFrame, model_version: str, scored_at=None) -> DataFrame:
-    """The store after upserting ``fresh`` predictions keyed by ``txn_id``.
+def merge_predictions(path: str, fresh: DataFrame, model_version: str) -> None:
+    """Merge ``fresh`` predictions into the store at ``path``, in place.
 
-    A key in ``fresh`` replaces the stored row and takes ``model_version`` and
-    the new scoring time; other stored rows are kept as they are.  The merge
-    is an anti join plus a union, so running it twice gives the same rows.
+    A transaction scored now takes its new values, ``model_version`` and the
+    time of scoring; other stored rows stay as they are.
     """
-    ts = F.current_timestamp() if scored_at is None else F.lit(scored_at).cast("timestamp")
-    new = fresh.select(*PREDICTION_COLUMNS).withColumns({"model_version": F.lit(model_version), "scored_at": ts})
-    kept = store.select(*STORE_COLUMNS).join(fresh.select("txn_id"), "txn_id", "left_anti")
-    return kept.unionByName(new)
+    scored = fresh.select(*PREDICTION_COLUMNS).withColumns({"model_version": F.lit(model_version), "scored_at": F.current_timestamp()})
+    merge_keyed(scored.select(*STORE_COLUMNS), path, ID)

@@ -10,8 +10,10 @@ written from the executors, never through the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,12 @@ def publish(messages: DataFrame, topic: Topic, extra: tuple[str, ...] = ()) -> N
             .save()
         )
         return
-    records = messages.select(
+    topic_records(messages, topic, extra).write.mode("append").parquet(topic.path)
+
+
+def topic_records(messages: DataFrame, topic: Topic, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Messages as a recorded topic stores them."""
+    return messages.select(
         F.lit(topic.name).alias("topic"),
         F.spark_partition_id().alias("topic_partition"),
         F.monotonically_increasing_id().alias("topic_offset"),
@@ -60,7 +67,6 @@ def publish(messages: DataFrame, topic: Topic, extra: tuple[str, ...] = ()) -> N
         "value",
         *extra,
     )
-    records.write.mode("append").parquet(topic.path)
 
 
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -69,34 +75,66 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
         return spark.read.parquet(topic.path)
     raw = (
         spark.read.format("kafka")
-        .options(**topic.kafka_options())
-        .option("subscribe", topic.name)
-        .option("startingOffsets", "earliest")
+        .options(**{"subscribe": topic.name, "startingOffsets": "earliest", **topic.kafka_options()})
         .load()
     )
     return _from_kafka(raw)
 
 
-def read_topic_stream(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream, from the earliest offset.
+def read_topic_stream(
+    spark: SparkSession,
+    topic: Topic,
+    max_per_trigger: int | None = None,
+    start: str | dt.datetime = "earliest",
+    until: dt.datetime | None = None,
+) -> DataFrame:
+    """The topic as a stream.
 
     ``max_per_trigger`` bounds a micro-batch: files per trigger for a recorded
-    topic, offsets per trigger for Kafka.
+    topic, offsets per trigger for Kafka.  ``start`` is ``"earliest"``,
+    ``"latest"`` or a publish time; a ``startingOffsets`` among the topic's own
+    options goes before it.  A Kafka query that resumes from its checkpoint
+    ignores all of these; for a recorded topic, pass the time that
+    :func:`latest_position` gave when the query first started.  Messages
+    published at or after ``until`` are left out.
     """
     if topic.path is not None:
+        if start == "latest":
+            raise ValueError("a recorded topic needs the time that latest_position gives")
         reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-        return reader.parquet(topic.path)
-    reader = (
-        spark.readStream.format("kafka")
-        .options(**topic.kafka_options())
-        .option("subscribe", topic.name)
-        .option("startingOffsets", "earliest")
-    )
-    if max_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
-    return _from_kafka(reader.load())
+        records = reader.parquet(topic.path)
+        if start != "earliest":
+            records = records.where(F.col("publish_time") >= F.lit(start))
+    else:
+        options = {"subscribe": topic.name}
+        if isinstance(start, str):
+            options["startingOffsets"] = start
+        else:
+            # Partitions without a later message start at their end.
+            options |= {"startingTimestamp": str(int(start.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+        if max_per_trigger:
+            options["maxOffsetsPerTrigger"] = str(max_per_trigger)
+        records = _from_kafka(spark.readStream.format("kafka").options(**{**options, **topic.kafka_options()}).load())
+        if not isinstance(start, str):
+            records = records.where(F.col("publish_time") >= F.lit(start))
+    return records if until is None else records.where(F.col("publish_time") < F.lit(until))
+
+
+def latest_position(spark: SparkSession, topic: Topic, kept_in: str) -> dt.datetime:
+    """The publish time just after the newest record of a recorded topic.
+
+    It is written to the folder ``kept_in`` the first time and read from there
+    later, so that a restarted query does not skip what arrived meanwhile.
+    """
+    try:
+        return spark.read.parquet(kept_in).first()["start"]
+    except AnalysisException:
+        newest = F.max("publish_time") + F.expr("interval 1 microsecond")
+        first = F.coalesce(newest, F.lit(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)))
+        read_topic(spark, topic).agg(first.alias("start")).write.parquet(kept_in)
+        return spark.read.parquet(kept_in).first()["start"]
 
 
 def _from_kafka(raw: DataFrame) -> DataFrame:

@@ -8,21 +8,29 @@ checkpoint.  Readers return the table as it stands.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnscore.functions.codec import decode_topic_records
 from txnscore.functions.scoring import all_finite
 from txnscore.operators import features as feat
-from txnscore.operators import models, windows
+from txnscore.operators import messages as msg
+from txnscore.operators import models
 from txnscore.schema import ACCOUNT_NUMERIC_FEATURES
-from txnscore.session import settings
-from txnscore.sources.topic import Topic, read_topic_stream
+from txnscore.session import materialize, settings
+from txnscore.sources.topic import Topic, latest_position, read_topic, read_topic_stream
+from txnscore.streaming import spikes
 from txnscore.streaming import windows as sw
-from txnscore.streaming.scoring import ScoringSinks, balance_scorer, start_scoring
-from txnscore.streaming.sinks import read_all, read_latest, write_batch
+from txnscore.streaming.scoring import ScoringSinks, balance_scorer, deliver_scored, start_scoring
+from txnscore.streaming.sinks import WRITER, TableSink, latest_rows, read_all, read_latest, read_table, write_batch
 
+RECOVERY = "recovery"
 ONE_STATEFUL_STEP = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -50,17 +58,29 @@ def _upsert_query(df: DataFrame, path: str, checkpoint: str, available_now: bool
 
 # Scoring and delivery ------------------------------------------------------
 
+PREDICTIONS = (
+    "txn_id bigint, step int, amount double, is_fraud int, prediction double, event_time timestamp, type string, "
+    "probability double, publish_time timestamp, msg_id bigint"
+)
+QUARANTINE = "msg_id bigint, txn_id bigint, publish_time timestamp, reason string, payload string"
+ALERT = "txn_id bigint, event_time timestamp, step int, type string, amount double, nameOrig string, nameDest string, probability double"
+
 
-def scoring_sinks(out: str, console: bool = True) -> ScoringSinks:
+def scoring_sinks(out: str, console: bool = True, predictions: TableSink | None = None, writer: str = WRITER) -> ScoringSinks:
     return ScoringSinks(
-        predictions=f"{out}/predictions",
+        predictions=predictions or f"{out}/predictions",
         archive=f"{out}/archive",
         quarantine=f"{out}/quarantine",
-        alerts=f"{out}/alerts",
+        alerts=alert_topic(out),
         console=console,
+        writer=writer,
     )
 
 
+def alert_topic(out: str) -> Topic:
+    return Topic(name="fraud-alerts", path=f"{out}/alerts")
+
+
 def run_scoring(
     spark: SparkSession,
     topic: Topic,
@@ -70,22 +90,40 @@ def run_scoring(
     wait: bool = True,
     max_per_trigger: int | None = None,
     console: bool = True,
+    predictions: TableSink | None = None,
+    alerts: Topic | None = None,
+    start: str | dt.datetime = "earliest",
+    until: dt.datetime | None = None,
+    writer: str = WRITER,
 ) -> StreamingQuery:
     """Score the topic into predictions, archive, quarantine and alerts.
 
     ``model`` is a balance model: known coefficients or a saved pipeline.
+    ``predictions`` names another table for them by format and options, and
+    ``alerts`` another topic.  ``start`` and ``until`` choose the messages (see
+    :func:`read_topic_stream`).  To replace the model of a running stream, stop
+    its query and start another with its own ``writer`` name from where the old
+    one ends: both fill the same tables.
     """
-    records = read_topic_stream(spark, topic, max_per_trigger)
+    checkpoint = f"{out}/_checkpoint/{writer}"
+    if start == "latest" and topic.path is not None:
+        start = latest_position(spark, topic, f"{out}/_start/{writer}")
+    records = read_topic_stream(spark, topic, max_per_trigger, start, until)
     scorer = model.transform if isinstance(model, PipelineModel) else balance_scorer(model)
-    query = start_scoring(records, scorer, scoring_sinks(out, console), f"{out}/_checkpoint", available_now)
-    return _run(query, wait)
+    sinks = scoring_sinks(out, console, predictions, writer)
+    sinks = replace(sinks, alerts=alerts) if alerts else sinks
+    return _run(start_scoring(records, scorer, sinks, checkpoint, available_now), wait)
+
+
+def first_scored(spark: SparkSession, table: str | TableSink) -> DataFrame:
+    """One row per txn_id with its ``writer``: that of its earliest-published message (ties: the lower msg_id)."""
+    earliest = F.struct(-F.unix_micros("publish_time"), -F.col("msg_id"))
+    return latest_rows(read_table(spark, table, PREDICTIONS), ["txn_id"], earliest)
 
 
-def stored_predictions(spark: SparkSession, out: str) -> DataFrame:
+def stored_predictions(spark: SparkSession, out: str, predictions: TableSink | None = None) -> DataFrame:
     """The predictions table: one row per txn_id."""
-    return read_latest(spark, f"{out}/predictions", ["txn_id"]).select(
-        "txn_id", "step", "amount", "is_fraud", "prediction"
-    )
+    return first_scored(spark, predictions or f"{out}/predictions").select("txn_id", "step", "amount", "is_fraud", "prediction")
 
 
 def archived_messages(spark: SparkSession, out: str) -> DataFrame:
@@ -95,25 +133,67 @@ def archived_messages(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def emitted_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """Alerts, one per txn_id (a replayed batch may have sent one again)."""
-    return read_latest(spark, f"{out}/alerts", ["txn_id"]).select(
-        "txn_id", "event_time", "step", "type", "amount", "nameOrig", "nameDest", "probability"
-    )
+def emitted_alerts(spark: SparkSession, topic: Topic) -> DataFrame:
+    """The alerts of a topic, one per txn_id (a replayed batch may have sent one again)."""
+    alert = F.from_json(F.col("value").cast("string"), ALERT, {"allowNonNumericNumbers": "true"})
+    return read_topic(spark, topic).select(alert.alias("a")).select("a.*").dropDuplicates(["txn_id"])
+
+
+def rejected_messages(spark: SparkSession, out: str) -> DataFrame:
+    """Every message that was ever rejected, with its reason and payload."""
+    return read_all(spark, f"{out}/quarantine", QUARANTINE)
 
 
 def quarantined_messages(spark: SparkSession, out: str) -> DataFrame:
-    return read_all(spark, f"{out}/quarantine")
+    """Rejected messages that :func:`recover_quarantined` has not released."""
+    rejected = rejected_messages(spark, out)
+    try:
+        released = read_all(spark, f"{out}/released", "msg_id bigint")
+    except AnalysisException:
+        return rejected
+    return rejected.join(released, "msg_id", "left_anti")
+
+
+def quarantine_report(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected messages per publish date (UTC) and reason."""
+    dated = rejected_messages(spark, out).select(feat.utc_day("publish_time").alias("publish_date"), "reason")
+    return dated.groupBy("publish_date", "reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def recover_quarantined(spark: SparkSession, out: str, model: models.LinearModel) -> DataFrame:
+    """Score quarantined messages whose numbers were sent as text, and release them from quarantine.
+
+    A repaired message is screened like any other; one that is still rejected
+    stays.  Transactions that have a prediction keep it.  Predictions are
+    written before messages are released, under the number of the run, so a run
+    that fails half way is repeated as a whole, and a further run finds nothing.
+    Returns the predictions added by all runs.
+    """
+    waiting = quarantined_messages(spark, out).select("msg_id", "publish_time", F.col("payload").cast("binary").alias("value"))
+    decoded = decode_topic_records(waiting, text_numbers=True)
+    recovered = materialize(msg.screen(decoded).where(F.col("accepted")).drop("accepted", "reason", "corrupt"))
+    try:
+        run = read_table(spark, f"{out}/released", "msg_id bigint").agg(F.max("batch_id")).first()[0] or 0
+    except AnalysisException:
+        run = 0
+    others = first_scored(spark, f"{out}/predictions").where(F.col("writer") != RECOVERY)
+    missing = msg.first_delivery_rows(recovered).join(others, "txn_id", "left_anti")
+    sinks = scoring_sinks(out, console=False, writer=RECOVERY)
+    deliver_scored(materialize(balance_scorer(model)(missing)), sinks, run + 1)
+    write_batch(recovered.select("msg_id"), f"{out}/released", run + 1, writer=RECOVERY)
+    added = first_scored(spark, f"{out}/predictions").where(F.col("writer") == RECOVERY)
+    return added.select("txn_id", "step", "amount", "is_fraud", "prediction")
 
 
 # Windowed and stateful features ------------------------------------------
 
 
 def run_windowed_counts(
-    spark: SparkSession, topic: Topic, out: str, delay: str = "4 days", available_now: bool = True, wait: bool = True
+    spark: SparkSession, topic: Topic, out: str, delay: str = "4 days", available_now: bool = True, wait: bool = True,
+    max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Per paying account and one-hour window: transactions and mean amount."""
-    rows = sw.first_per_transaction(sw.accepted_messages(read_topic_stream(spark, topic)), delay)
+    rows = sw.first_per_transaction(sw.accepted_messages(read_topic_stream(spark, topic, max_per_trigger)), delay)
     return _run(_upsert_query(sw.windowed_counts(rows), f"{out}/windows", f"{out}/_checkpoint", available_now), wait)
 
 
@@ -122,30 +202,26 @@ def windowed_counts_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_frequency_spikes(
-    spark: SparkSession, topic: Topic, out: str, delay: str = "4 days", available_now: bool = True, wait: bool = True
+    spark: SparkSession, topic: Topic, out: str, delay: str = "4 days", available_now: bool = True, wait: bool = True,
+    max_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Transactions per paying account and UTC day, from which :func:`flagged_spikes` finds busy days.
-
-    A day's rows are combined before they are shuffled, so a busy account
-    costs no more than one row per task and day.
-    """
-    rows = sw.first_per_transaction(sw.accepted_messages(read_topic_stream(spark, topic)), delay)
-    daily = sw.windowed_counts(rows, size="1 day")
-    return _run(_upsert_query(daily, f"{out}/daily", f"{out}/_checkpoint", available_now), wait)
+    """Days on which a quiet paying account turns busy, flagged while the stream runs (see :mod:`txnscore.streaming.spikes`)."""
+    rows = sw.first_per_transaction(sw.accepted_messages(read_topic_stream(spark, topic, max_per_trigger)), delay)
+    days = spikes.judged_days(rows)
+    return _run(_upsert_query(days, f"{out}/days", f"{out}/_checkpoint", available_now, "append"), wait)
 
 
 def flagged_spikes(spark: SparkSession, out: str) -> DataFrame:
-    """Days on which a quiet paying account turned busy, by the daily counts as they stand."""
-    latest = read_latest(spark, f"{out}/daily", ["nameOrig", "window_start"])
-    return windows.frequency_spikes(latest.select("nameOrig", feat.utc_day("window_start").alias("day"), "txn_count"))
+    """The flagged account-days, each as last judged by the stream."""
+    return read_latest(spark, f"{out}/days", ["nameOrig", "day"]).where("flagged").select("nameOrig", "day", "txn_count", "prior_mean")
 
 
 def run_window_prediction_counts(
     spark: SparkSession, topic: Topic, model: models.LinearModel, out: str, delay: str = "4 days",
-    available_now: bool = True, wait: bool = True,
+    available_now: bool = True, wait: bool = True, max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Scored and flagged transactions per one-hour event-time window."""
-    accepted = sw.accepted_messages(read_topic_stream(spark, topic))
+    accepted = sw.accepted_messages(read_topic_stream(spark, topic, max_per_trigger))
     scored = models.score_rows(feat.balance_changes(accepted), model)
     rows = scored.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["txn_id"])
     return _run(_upsert_query(sw.window_prediction_counts(rows), f"{out}/windows", f"{out}/_checkpoint", available_now), wait)
@@ -157,10 +233,10 @@ def window_prediction_table(spark: SparkSession, out: str) -> DataFrame:
 
 def run_prediction_report(
     spark: SparkSession, topic: Topic, model: models.LinearModel, out: str, dedupe_delay: str = "1 day",
-    available_now: bool = True, wait: bool = True,
+    available_now: bool = True, wait: bool = True, max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running per-type report of the scored stream, one row per transaction."""
-    accepted = sw.accepted_messages(read_topic_stream(spark, topic))
+    accepted = sw.accepted_messages(read_topic_stream(spark, topic, max_per_trigger))
     scored = models.score_rows(feat.balance_changes(sw.first_per_transaction_by_publish(accepted, dedupe_delay)), model)
     report = models.prediction_report(scored, ["type"])
     return _run(_upsert_query(report, f"{out}/report", f"{out}/_checkpoint", available_now), wait)
@@ -179,6 +255,7 @@ def run_account_features(
     model: models.LinearModel | PipelineModel | None = None,
     available_now: bool = True,
     wait: bool = True,
+    max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Attach saved account statistics to each accepted message (and score it).
 
@@ -188,7 +265,7 @@ def run_account_features(
     coefficients or a saved pipeline; rows that lack a finite feature are not
     scored.
     """
-    accepted = sw.accepted_messages(read_topic_stream(spark, topic))
+    accepted = sw.accepted_messages(read_topic_stream(spark, topic, max_per_trigger))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = feat.attach_account_features(df.dropDuplicates(["txn_id"]), orig_stats, dest_stats)

@@ -4,7 +4,7 @@ One streaming query reads the topic and runs :func:`scoring_batch` per
 micro-batch.  The batch is decoded and screened once, persisted, and written
 to every sink from that one copy: the predictions table (upsert by
 ``txn_id``), the raw archive (partitioned by publish date), the quarantine
-of rejected messages, fraud alerts, and the console.  All sinks share the
+of rejected messages, a topic of fraud alerts, and the console.  All sinks share the
 query's single checkpoint; a failing sink fails the query, and the restarted
 query replays the batch, whose writes replace their earlier attempt.
 """
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnscore.functions.codec import decode_topic_records, encode_json
+from txnscore.functions.codec import decode_topic_records, encode_json_bytes
 from txnscore.operators import features as feat
 from txnscore.operators import messages as msg
 from txnscore.operators import models
-from txnscore.streaming.sinks import write_batch
+from txnscore.sources.topic import Topic
+from txnscore.streaming.sinks import WRITER, TableSink, publish_batch, write_batch
 
 RECORD_KEEP = ("msg_id", "topic_partition", "topic_offset", "publish_time", "value")
 ALERT_COLUMNS = ["txn_id", "event_time", "step", "type", "amount", "nameOrig", "nameDest", "probability"]
@@ -30,14 +31,18 @@ ALERT_COLUMNS = ["txn_id", "event_time", "step", "type", "amount", "nameOrig", "
 
 @dataclass(frozen=True)
 class ScoringSinks:
-    """Folders of the sinks; ``None`` leaves a sink out."""
+    """Where a batch goes: tables, and a topic for alerts; ``None`` leaves a sink out.
 
-    predictions: str
+    Queries that share these sinks need different ``writer`` names.
+    """
+
+    predictions: str | TableSink
     archive: str | None = None
     quarantine: str | None = None
-    alerts: str | None = None
+    alerts: Topic | None = None
     console: bool = True
     alert_threshold: float = 0.5
+    writer: str = WRITER
 
 
 def balance_scorer(model: models.LinearModel) -> Callable[[DataFrame], DataFrame]:
@@ -55,6 +60,20 @@ def decode_batch(records: DataFrame) -> DataFrame:
     return msg.screen(decoded).withColumn("payload", F.col("value").cast("string")).drop("value")
 
 
+def deliver_scored(scored: DataFrame, sinks: ScoringSinks, batch_id: int) -> None:
+    """Write scored transactions to the predictions table and the console, and publish alerts."""
+    predictions = scored.select(
+        "txn_id", "step", "amount", F.col("isFraud").alias("is_fraud"), "prediction", "event_time", "type", "probability",
+        "publish_time", "msg_id",
+    )
+    write_batch(predictions, sinks.predictions, batch_id, writer=sinks.writer)
+    if sinks.alerts:
+        flagged = scored.where(F.col("probability") > sinks.alert_threshold)
+        publish_batch(flagged.select(encode_json_bytes(flagged, ALERT_COLUMNS).alias("value")), sinks.alerts, batch_id, sinks.writer)
+    if sinks.console:
+        predictions.select("txn_id", "step", "amount", "is_fraud", "prediction").show(20, truncate=False)
+
+
 def scoring_batch(score: Callable[[DataFrame], DataFrame], sinks: ScoringSinks) -> Callable[[DataFrame, int], None]:
     """The function ``foreachBatch`` runs for each micro-batch."""
 
@@ -66,23 +85,14 @@ def scoring_batch(score: Callable[[DataFrame], DataFrame], sinks: ScoringSinks)
                     "msg_id", "topic_partition", "topic_offset", "publish_time", "payload", "corrupt", "txn_id",
                     feat.utc_day("publish_time").alias("publish_date"),
                 )
-                write_batch(archive, sinks.archive, batch_id, ["publish_date"])
+                write_batch(archive, sinks.archive, batch_id, ["publish_date"], sinks.writer)
             if sinks.quarantine:
                 rejected = screened.where(~F.col("accepted")).select("msg_id", "txn_id", "publish_time", "reason", "payload")
-                write_batch(rejected, sinks.quarantine, batch_id)
-            scored = score(screened.where(F.col("accepted"))).dropDuplicates(["txn_id"]).persist()
+                write_batch(rejected, sinks.quarantine, batch_id, writer=sinks.writer)
+            accepted = screened.where(F.col("accepted")).drop("payload", "topic_partition", "topic_offset", "reason", "corrupt")
+            scored = score(msg.first_delivery_rows(accepted)).persist()
             try:
-                predictions = scored.select(
-                    "txn_id", "step", "amount", F.col("isFraud").alias("is_fraud"), "prediction",
-                    "event_time", "type", "probability",
-                )
-                write_batch(predictions, sinks.predictions, batch_id)
-                if sinks.alerts:
-                    flagged = scored.where(F.col("probability") > sinks.alert_threshold)
-                    alerts = flagged.select(*ALERT_COLUMNS, encode_json(flagged, ALERT_COLUMNS).alias("message"))
-                    write_batch(alerts, sinks.alerts, batch_id)
-                if sinks.console:
-                    predictions.select("txn_id", "step", "amount", "is_fraud", "prediction").show(20, truncate=False)
+                deliver_scored(scored, sinks, batch_id)
             finally:
                 scored.unpersist()
         finally:

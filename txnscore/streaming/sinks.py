@@ -1,45 +1,91 @@
-"""Replay-safe micro-batch sinks on shared storage.
+"""Replay-safe micro-batch sinks.
 
 ``foreachBatch`` delivers a batch at least once: after a failure Spark runs
-the same batch id again over the same offsets.  Each sink therefore writes
-its rows under a ``batch_id=<n>`` partition with dynamic partition
-overwrite, so a replay replaces that batch's files instead of adding to
-them.  Keyed tables are read back as "latest batch wins per key", which
-turns the append-only folder into an upsert store (as a Cassandra table
-keyed by the same columns would be).
+the same batch id again over the same offsets.  A table in files therefore
+keeps each batch under ``writer=<name>/batch_id=<n>`` with dynamic partition
+overwrite, so a replay replaces that batch's files instead of adding to them,
+and several queries can share one table.  Keyed tables are read back as
+"latest batch wins per key", or as the caller orders the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscore.sources.topic import Topic, publish, topic_records
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows, replacing any earlier attempt of the same batch."""
+WRITER = "stream"
+
+
+@dataclass(frozen=True)
+class TableSink:
+    """A table by the format and options that Spark's writer takes.
+
+    With a ``path`` option it is a table in files, which keeps batches apart.
+    Without one, rows are appended, and a replayed batch sends its rows again:
+    the table must replace rows by key, as Cassandra does.
+    """
+
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+def write_batch(df: DataFrame, to: str | TableSink, batch_id: int, partition_by: Sequence[str] = (), writer: str = WRITER) -> None:
+    """Write one micro-batch's rows, replacing any earlier attempt of the same batch; a plain path means Parquet."""
+    sink = TableSink(options={"path": to}) if isinstance(to, str) else to
+    if "path" not in sink.options:
+        df.write.format(sink.format).options(**sink.options).mode("append").save()
+        return
     (
-        df.withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite")
+        df.withColumns({"writer": F.lit(writer), "batch_id": F.lit(int(batch_id))})
+        .write.format(sink.format)
+        .mode("overwrite")
+        .options(**sink.options)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch_id")
-        .parquet(path)
+        .partitionBy(*partition_by, "writer", "batch_id")
+        .save()
     )
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the row of the highest batch id (an upsert by key).
+def publish_batch(messages: DataFrame, topic: Topic, batch_id: int, writer: str = WRITER) -> None:
+    """Publish one micro-batch's ``value`` column.
+
+    A replayed batch replaces its messages in a recorded topic; Kafka gets them
+    again, so consumers drop repeats by the key that the messages carry.
+    """
+    if topic.path is None:
+        publish(messages, topic)
+    else:
+        write_batch(topic_records(messages, topic), topic.path, batch_id, writer=writer)
+
+
+def read_table(spark: SparkSession, table: str | TableSink, schema: str | None = None) -> DataFrame:
+    """All rows of all batches, with ``writer`` and ``batch_id``; ``schema`` lets an empty table be read."""
+    sink = TableSink(options={"path": table}) if isinstance(table, str) else table
+    reader = spark.read.format(sink.format).options(**sink.options)
+    return (reader.schema(f"{schema}, writer string, batch_id bigint") if schema else reader).load()
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """One row per key: the row of the highest batch id (an upsert by key)."""
+    return latest_rows(read_table(spark, path), keys, F.col("batch_id")).drop("writer", "batch_id")
+
+
+def latest_rows(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """One row per key: the one that comes last in ``order``.
 
     A partial aggregate (``max_by``), so a key written by many batches
     collapses before the shuffle.
     """
-    df = spark.read.parquet(path)
-    cols = [c for c in (columns or df.columns) if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
-    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
+    others = [c for c in df.columns if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("r"))
+    return latest.select(*keys, "r.*")
 
 
-def read_all(spark: SparkSession, path: str) -> DataFrame:
+def read_all(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Every row of every batch."""
-    return spark.read.parquet(path).drop("batch_id")
+    return read_table(spark, path, schema).drop("writer", "batch_id")
