@@ -17,8 +17,10 @@ from txnscore.llm import (
     license_scan,
     ngram_join,
     packing,
+    personal_spans,
     quality_classifier,
     quality_rules,
+    ranked_search,
     token_counts,
     token_files,
     warc,
@@ -110,3 +112,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all web pages to WARC files, copies as revisits, and list the records read back."""
     files = warc.write_archives(read_table(spark, folder, "pages"), run_folder(spark, "warc"))
     return warc.read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return ranked_search.search(docs, benchmark, top=20)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail addresses, IP addresses, card and phone numbers."""
+    found = personal_spans.find(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda span: span["certain"])
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in personal_spans.KINDS]
+    return found.select("doc_id", *counts, F.sha2(text(base), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
