@@ -59,7 +59,7 @@ def test_repeated_and_missing_ids(spark):
 
 
 def test_one_of_each_keeps_all_columns(spark):
-    table = docs(spark, [None, None, *family(1)[:3], words(50, 5)], "extra_id2")
+    table = docs(spark, [None, None, *family(1)[:3], words(50, 5)], "similar_id extra_id component_id")
     out = one_of_each(table)
     assert out.columns == table.columns
     assert sorted(r["doc_id"] for r in out.collect()) == [0, 1, 2, 5]

@@ -30,7 +30,8 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.llm.components import connected_components
@@ -69,42 +70,53 @@ def kept_shingles(hashes: np.ndarray, percent: int) -> np.ndarray:
     return hashes[: count - _least(count, percent) + _shared_least(count, percent)]
 
 
+SETS = "doc_id bigint, n_shingles bigint, first bigint, second bigint, kept array<bigint>, spare int"
+
+
 def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles``, two 64-bit digests of the set, its kept shingles and how many may be missing."""
 
-    def build(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            rows = []
-            for text in texts:
-                found = shingles(text, size)
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Few texts at a time, so that a worker never holds the shingles of a whole batch.
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
+            rows, all_kept = [], []
+            for text in batch.column("text"):
+                found = shingles(text.as_py(), size)
                 n = len(found)
                 kept = kept_shingles(found, percent) if n else found
                 # A partner of this set may be smaller, and then has fewer in common with it.
                 spare = len(kept) - _shared_least(_least(n, percent), percent) + 1 if n else 0
                 first, second = int(found.sum()), int(mix(found).sum()) if n else 0
-                rows.append((n, first - (1 << 63), second - (1 << 63), kept.view("int64"), spare))
-            yield pd.DataFrame(rows, columns=["n_shingles", "first", "second", "kept", "spare"])
+                rows.append((n, first - (1 << 63), second - (1 << 63), spare))
+                all_kept.append(kept.view("int64"))
+            n, first, second, spare = zip(*rows)
+            ends = np.cumsum([0, *map(len, all_kept)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(all_kept)))
+            columns = [batch.column("doc_id"), *[pa.array(c, pa.int64()) for c in (n, first, second)], lists, pa.array(spare, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "first", "second", "kept", "spare"])
 
-    shape = "n_shingles bigint, first bigint, second bigint, kept array<bigint>, spare int"
-    built = F.pandas_udf(build, shape)(F.col("text").cast("binary"))
-    return docs.select("doc_id", built.alias("built")).select("doc_id", "built.*")
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(build, SETS)
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """``first, second, block`` of every class that may have a link."""
-    kept = sets.select("first", "second", "n_shingles", "spare", F.size("kept").alias("n_kept"), F.explode("kept").alias("shingle"))
+def _blocks(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """``first, block`` of every class that may have a link.
+
+    Kept shingles are shuffled once, as pairs of shingle and class.  A shingle
+    has at most one of the hundreds of rows that a text sends, so even one that
+    all texts have is a small part of them.
+    """
+    kept = sets.select("first", F.explode("kept").alias("shingle"))
+    same = Window.partitionBy("shingle")
     # A shingle is shared if texts of different classes have it.
-    counts = kept.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("texts"), F.min("first").alias("_low"), F.max("first").alias("_high")
-    )
-    shared = saved(counts.where(F.col("_low") != F.col("_high")).select("shingle", "texts"), "shared-shingles")
-    found = kept.join(shared, "shingle").groupBy("first", "second", "n_kept", "spare")
-    found = found.agg(F.array_sort(F.collect_set(F.struct("texts", "shingle"))).alias("shared"))
+    low, high = F.min("first").over(same), F.max("first").over(same)
+    counted = kept.select("first", "shingle", F.count(F.lit(1)).over(same).alias("texts"), (low != high).alias("shared"))
+    found = counted.where("shared").groupBy("first").agg(F.array_sort(F.collect_set(F.struct("texts", "shingle"))).alias("shared"))
+    found = saved(found, "shared-shingles").join(classes.select("first", "n_kept", "spare"), "first")
     # In order of frequency, one of the first `spare` kept shingles is common to both; the
     # shingles of one text alone come first in that order.
     deciding = F.col("spare") - (F.col("n_kept") - F.size("shared"))
-    alive = found.where(deciding > 0).select("first", "second", F.explode(F.slice("shared", F.lit(1), deciding)).alias("s"))
-    alive = saved(alive.select("first", "second", "s.shingle"), "deciding-shingles")
+    alive = found.where(deciding > 0).select("first", F.explode(F.slice("shared", F.lit(1), deciding)).alias("s"))
+    alive = saved(alive.select("first", "s.shingle"), "deciding-shingles")
     heads = saved(alive.groupBy("shingle").agg(F.min("first").alias("head"), F.max("first").alias("last")), "heads")
     edges = alive.join(heads.where(F.col("head") != F.col("last")), "shingle")
     members = connected_components(edges.select(F.col("first").alias("a"), F.col("head").alias("b")))
@@ -244,9 +256,9 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, block_
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = saved(_sets(docs, size, percent), "shingle-sets")
     filled = sets.where(F.col("n_shingles") > 0)
-    classes = filled.groupBy("first", "second", "n_shingles").agg(F.min("doc_id").alias("head"))
+    classes = filled.groupBy("first", "second", "n_shingles", F.size("kept").alias("n_kept"), "spare").agg(F.min("doc_id").alias("head"))
     classes = saved(classes, "classes")
-    members = saved(classes.join(_blocks(filled), "first").select("head", "n_shingles", "block"), "members")
+    members = saved(classes.join(_blocks(filled, classes), "first").select("head", "n_shingles", "block"), "members")
     components = connected_components(_links(docs, members, size, percent, block_shingles))
     named = classes.join(components.withColumnRenamed("node", "head"), "head", "left")
     named = saved(named.select("first", "second", F.coalesce("component", "head").alias("component_id")), "named-classes")
@@ -261,5 +273,6 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     as do rows without an id.
     """
     found = similar_components(docs, size, percent)
-    extra = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(saved(extra, "similar-documents"), F.col("doc_id") == F.col("extra_id"), "left_anti")
+    extra = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("similar_id")).distinct()
+    extra = saved(extra, "similar-documents")
+    return docs.join(extra, docs["doc_id"] == extra["similar_id"], "left_anti")
