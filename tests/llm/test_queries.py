@@ -102,6 +102,15 @@ def test_archives_components_and_licences_cover_their_tables(spark, folder, text
     assert max(r["rank"] for r in best) <= 20 and {r["doc_id"] for r in best} <= set(texts)
 
 
+def test_filtering_stages_keep_columns_of_any_name(spark, folder):
+    names = ["statistics", "base_failed", "failed_rule", "kept", "score", "document"]
+    table = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *[f"concat(doc_id, '{n}') as {n}" for n in names])
+    for stage in (corpus_pipeline.classify_quality, corpus_pipeline.apply_quality_rules):
+        out = stage(spark, table, folder)
+        assert out.columns == table.columns and out.count()
+        assert not out.where(" or ".join(f"{n} != concat(doc_id, '{n}')" for n in names)).count()
+
+
 def test_pipeline_hands_documents_from_stage_to_stage(spark, folder, texts):
     sequences = corpus_pipeline.run(spark, folder).collect()
     kept = {piece["doc_id"] for r in sequences for piece in r["pieces"]}

@@ -76,9 +76,10 @@ def test_pipeline_ends_with_the_ids_of_every_document(spark):
 
 def test_packing_odd_lengths(spark):
     table = spark.createDataFrame([(n,) for n in [None, 0, -1, 10, 10, 7, 3, 3, 4]], "length bigint")
-    out = packing.pack(table.selectExpr("length", "'clash' as offset"), 10).collect()
+    out = packing.pack(table.selectExpr("length", "'clash' as offset", "1 as pack_part", "2 as pack_before", "3 as pack_rank"), 10).collect()
     assert len({r["sequence_id"] for r in out} - {None}) == 4
     assert all((r["sequence_id"] is None) == (not r["length"] or r["length"] < 1) for r in out)
+    assert {(r["pack_part"], r["pack_before"], r["pack_rank"]) for r in out} == {(1, 2, 3)}
     assert packing.pack(table.limit(0), 10).count() == 0
     with pytest.raises(ValueError):
         packing.pack(table, 9)

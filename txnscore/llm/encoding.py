@@ -45,6 +45,11 @@ class Encoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    @classmethod
+    def forget(cls) -> None:
+        """Free what encoding left in this process; Spark gives its workers other tasks afterwards."""
+        cls._loaded.clear()
+
     def _encode(self, texts: list[str]) -> list[array]:
         return [array("i", e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 

@@ -77,11 +77,14 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     pieces of their own.  A piece without length (null, 0 or less) takes no
     room and gets nulls; one above the capacity is an error, since only the
     caller can know where to cut it.  Columns named like the new ones are
-    replaced.
+    replaced; all others stay, whatever they are called.
     """
-    pieces = pieces.drop("sequence_id", "offset", "pack_part", "pack_rank")
+    pieces = pieces.drop("sequence_id", "offset")
+    names, length = pieces.columns, f"c{pieces.columns.index(length)}"
+    pieces = pieces.toDF(*[f"c{k}" for k in range(len(names))])
 
     def rank(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        Encoder.forget()
         seen = Counter()
         for lengths in batches:
             lengths = lengths.fillna(0)
@@ -128,7 +131,7 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
 
     spot = F.pandas_udf(place, "sequence_id bigint, offset bigint")(length, F.col("pack_before") + F.col("pack_rank"))
     placed = ranked.withColumn("pack_spot", spot)
-    return placed.select(*pieces.columns, "pack_spot.sequence_id", "pack_spot.offset")
+    return placed.select(*[F.col(c).alias(name) for c, name in zip(pieces.columns, names)], "pack_spot.sequence_id", "pack_spot.offset")
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
