@@ -6,6 +6,8 @@ and read again, and all but the last return them with the same columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,22 @@ def _labelled(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
 
 
+def _kept(docs: DataFrame, judged: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that a judge of texts keeps, with all their columns, which it sees under no name of its own."""
+    row = docs.select("text", F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    return judged(row).select("document.*")
+
+
 def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones, scores below 0.3."""
     model = quality_classifier.fit(*_labelled(spark, folder))
-    scored = quality_classifier.with_score(docs, model, into="pipeline_score")
-    return scored.where(F.col("pipeline_score") >= MIN_SCORE).select(docs.columns)
+    return _kept(docs, lambda texts: quality_classifier.with_score(texts, model).where(F.col("score") >= MIN_SCORE))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, too repetitive, or rejected by a learned quality rule."""
     rules = quality_rules.fit(*_labelled(spark, folder))
-    return quality_rules.judge(docs, rules).where("kept").select(docs.columns)
+    return _kept(docs, lambda texts: quality_rules.judge(texts, rules).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
