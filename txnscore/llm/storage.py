@@ -15,5 +15,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     because the table is a plain scan.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
