@@ -1,3 +1,6 @@
+import random
+import re
+
 from txnscore.llm.chat_threads import format_chat
 
 SCHEMA = "conv_id bigint, turn int, role string, text string"
@@ -26,13 +29,31 @@ def test_replies_are_linked_without_quotes(spark):
         (1, 1): (0, 0, 1, "Push it."),
         (1, 2): (1, 0, 2, "It worked."),
         (1, 3): (0, 0, 1, "Oil helps."),
-        (1, 4): (None, 4, 0, "New topic"),
+        (1, 4): (None, 4, 0, "> never said by anyone\nNew topic"),
         (1, 5): (4, 4, 1, "Yes"),
-        (2, 0): (None, 0, 0, "Other conversation"),
-        (None, 1): (None, 1, 0, "lost"),
+        (2, 0): (None, 0, 0, "> Push it.\nOther conversation"),
+        (None, 1): (None, 1, 0, "> Push it.\nlost"),
         (1, None): (None, None, 0, ""),
     }
-    assert {r["chat"] for r in out if r["turn"] == 1 and r["conv_id"] is None} == {"<|user|>\nlost\n"}
+    assert {r["chat"] for r in out if r["turn"] == 1 and r["conv_id"] is None} == {"<|user|>\n> Push it.\nlost\n"}
+
+
+def test_threads_match_a_plain_reading(spark):
+    """Made-up mails of one-line passages: each quotes some earlier lines, some unknown ones and code."""
+    draw = random.Random(5)
+    turns, wrote = [], {}
+    for turn in range(60):
+        quotes = [draw.choice([f"line {draw.randrange(80)}", ">> x = 1"]) for _ in range(draw.randrange(3))]
+        known = [wrote[q] for q in quotes if q in wrote]
+        own = f"line {draw.randrange(40)}"
+        text = "\n\n".join([*[f"> {q}" for q in quotes], own])
+        rest = "\n\n".join([*[f"> {q}" for q in quotes if q not in wrote], own])
+        turns.append((turn, text, max(known, default=None), rest))
+        wrote[own] = turn
+    out = format_chat(spark.createDataFrame([(1, t, "user", text) for t, text, _, _ in turns], SCHEMA)).collect()
+    got = {r["turn"]: (r["parent"], re.sub(r"\n+", "\n", r["text"])) for r in out}
+    assert got == {t: (parent, re.sub(r"\n+", "\n", rest)) for t, _, parent, rest in turns}
+    assert [tuple(r)[5:7] for r in out] == sorted(tuple(r)[5:7] for r in out)
 
 
 def test_long_chain_and_empty_table(spark):

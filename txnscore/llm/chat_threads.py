@@ -4,7 +4,8 @@ A line's quote level is the number of ``>`` marks in front of it.  Lines of one
 level that follow each other form passages, parted by blank lines.  A passage
 is known by the hash of its words in lower case, so re-wrapped quotes still
 match.  A quoted passage is linked to the latest earlier message of its
-conversation that wrote the same passage itself.
+conversation that wrote the same passage itself, and only linked passages are
+taken out: a quote of something else, or code such as ``>>> x``, is the author's.
 """
 
 from __future__ import annotations
@@ -19,16 +20,16 @@ _LINE_END = r"\r?\n"
 _MESSAGE = ["conv_id", "turn", "text_hash"]
 
 
-def without_quotes(text: Column) -> Column:
-    """The lines of a text that quote nothing, without blank lines at either end."""
-    own = F.filter(F.split(text, _LINE_END), lambda line: ~line.rlike(_MARKS))
+def without_lines(text: Column, quoted: Column) -> Column:
+    """A text without the lines at the ``quoted`` places (from 0) and without blank lines at either end."""
+    own = F.filter(F.split(text, _LINE_END), lambda line, place: ~F.array_contains(quoted, place))
     return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """``conv_id, turn, text_hash, level, passage_hash`` for every passage of every message.
+    """``conv_id, turn, text_hash, level, passage_hash, lines`` for every passage of every message.
 
-    ``level`` is 0 for what the author wrote.  Groups are no larger than a message.
+    ``level`` is 0 for what the author wrote; ``lines`` are the passage's places in the text.  Groups are no larger than a message.
     """
     known = messages.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
     known = known.select("conv_id", "turn", "text", F.xxhash64("text").alias("text_hash")).dropDuplicates(_MESSAGE)
@@ -40,24 +41,30 @@ def passages(messages: DataFrame) -> DataFrame:
     opens = (F.col("level") != F.lag("level", 1, -1).over(order)) | (F.lag("words", 1, "").over(order) == "")
     runs = lines.withColumn("opens", opens.cast("int")).withColumn("passage", F.sum("opens").over(order))
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line", "words"))), lambda x: x["words"]), " ")
-    whole = runs.where(F.col("words") != "").groupBy(*_MESSAGE, "passage", "level").agg(joined.alias("words"))
-    return whole.select(*_MESSAGE, "level", F.xxhash64("words").alias("passage_hash"))
+    whole = runs.where(F.col("words") != "").groupBy(*_MESSAGE, "passage", "level").agg(joined.alias("words"), F.collect_list("line").alias("lines"))
+    return whole.select(*_MESSAGE, "level", F.xxhash64("words").alias("passage_hash"), "lines")
 
 
-def reply_links(messages: DataFrame) -> DataFrame:
-    """``conv_id, turn, parent``: the turn that each quoting message replies to.
+def linked_quotes(messages: DataFrame) -> DataFrame:
+    """The quoted passages with a known original, and the turn ``source`` that wrote it.
 
-    A message replies to what it quotes at the lowest level found, and of
-    several such turns to the latest.  Originals and quotes of one passage are
-    read in order of turn, so a passage that is repeated many times is never
-    paired with itself.
+    Originals and quotes of one passage are read in order of turn, so a passage
+    that is repeated many times is never paired with itself.
     """
     found = passages(messages)
     # At one turn quotes come first, so that a message cannot quote itself.
     order = Window.partitionBy("conv_id", "passage_hash").orderBy("turn", F.col("level") == 0)
     original = F.when(F.col("level") == 0, F.col("turn"))
     latest = F.last(original, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    linked = found.withColumn("source", latest).where((F.col("level") > 0) & F.col("source").isNotNull())
+    return found.withColumn("source", latest).where((F.col("level") > 0) & F.col("source").isNotNull())
+
+
+def reply_links(linked: DataFrame) -> DataFrame:
+    """``conv_id, turn, parent``: the turn that each quoting message replies to.
+
+    A message replies to what it quotes at the lowest level found, and of
+    several such turns to the latest.
+    """
     best = F.min(F.struct(F.col("level"), (-F.col("source")).alias("back")))
     return linked.groupBy("conv_id", "turn").agg(best.alias("best")).select("conv_id", "turn", (-F.col("best.back")).alias("parent"))
 
@@ -88,20 +95,24 @@ def threads(links: DataFrame) -> DataFrame:
 
 
 def format_chat(messages: DataFrame) -> DataFrame:
-    """Every message of ``conv_id, turn, role, text`` with its place in a thread, without quotes.
+    """Every message of ``conv_id, turn, role, text`` with its place in a thread, without linked quotes.
 
-    ``conv_id, turn, role, text, parent, thread, depth, chat``.  Sorted by
-    ``conv_id, thread, depth, turn``, every reply comes after what it replies
-    to.  A message that quotes nothing known opens a thread at depth 0 with a
+    ``conv_id, turn, role, text, parent, thread, depth, chat``, sorted by
+    ``conv_id, thread, depth, turn``: a thread's messages stand together, and
+    every reply comes after what it replies to.  A message that quotes nothing known opens a thread at depth 0 with a
     null parent; so does one without conversation or turn.  ``chat`` is the
     message under its role (``user`` if null); a null text is an empty message.
     Repeated rows each appear; different texts of one turn share its place.
     """
-    placed = threads(reply_links(messages))
-    rows = messages.select("conv_id", "turn", "role", without_quotes(F.coalesce("text", F.lit(""))).alias("text"))
-    rows = rows.join(placed, ["conv_id", "turn"], "left")
+    linked = saved(linked_quotes(messages).select(*_MESSAGE, "level", "source", "lines"), "linked-quotes")
+    placed = threads(reply_links(linked))
+    quoted = linked.groupBy(*_MESSAGE).agg(F.flatten(F.collect_list("lines")).alias("quoted"))
+    rows = messages.select("conv_id", "turn", "role", "text", F.xxhash64("text").alias("text_hash"))
+    rows = rows.join(quoted, _MESSAGE, "left").join(placed, ["conv_id", "turn"], "left")
+    nothing = F.array().cast("array<int>")
+    rows = rows.withColumn("text", without_lines(F.coalesce("text", F.lit("")), F.coalesce("quoted", nothing)))
     role = F.coalesce("role", F.lit("user"))
-    return rows.select(
+    chats = rows.select(
         "conv_id",
         "turn",
         "role",
@@ -111,3 +122,4 @@ def format_chat(messages: DataFrame) -> DataFrame:
         F.coalesce("depth", F.lit(0)).alias("depth"),
         F.concat(F.lit("<|"), role, F.lit("|>\n"), F.col("text"), F.lit("\n")).alias("chat"),
     )
+    return chats.orderBy("conv_id", "thread", "depth", "turn")
