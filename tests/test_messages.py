@@ -112,6 +112,12 @@ def test_quantiles_of_groups_with_infinities(spark):
     assert got == {"g": {"n": 100, "q": [float("-inf"), 48.5, float("inf")]}, "h": {"n": 1, "q": [float("inf")] * 3}}
 
 
+def test_quantiles_of_more_groups_than_fit_at_once(spark):
+    df = spark.range(400).selectExpr("id % 40 g", "double(id) v")
+    got = exact_quantiles(df, "g", "v", [0.5], max_groups=7)
+    assert got == {g: {"n": 10, "q": [g + 180.0]} for g in range(40)}
+
+
 def test_late_messages_are_dropped_behind_the_watermark(spark, scratch):
     message = '{{"txn_id":{0},"event_time":"2026-04-01T{1}:00Z","step":1,"amount":1.0,"oldbalanceOrg":1.0,"newbalanceOrig":1.0,"oldbalanceDest":1.0,"newbalanceDest":1.0}}'
     for i, hour in enumerate(["01:00", "05:00", "00:40", "04:30"]):

@@ -29,8 +29,6 @@ from pyspark.sql import types as T
 
 from txnscore.functions.numeric import nan_to_null
 
-MAX_GROUPS = 10_000
-
 
 def _values(df: DataFrame, group: str, value: str) -> DataFrame:
     return df.select(F.col(group).alias("g"), nan_to_null(F.col(value).cast("double")).alias("v"))
@@ -43,13 +41,22 @@ def exact_quantiles(
     probs: Sequence[float],
     max_exact: int = 1_000_000,
     buckets: int = 1024,
+    max_groups: int = 10_000,
 ) -> dict:
     """Map each non-null group value to ``{"n": count, "q": [quantile per prob]}``.
 
     Null and NaN values are skipped; a group without values has ``n = 0`` and
-    ``None`` quantiles.
+    ``None`` quantiles.  More than ``max_groups`` groups are worked on in parts.
     """
     spark = df.sparkSession
+    groups = df.agg(F.approx_count_distinct(group)).first()[0]
+    if groups > max_groups:
+        # Groups are dealt into parts, so that what one part sends to the driver stays bounded.
+        parts, found = -(-2 * groups // max_groups), {}
+        for part in range(parts):
+            own = df.where(F.pmod(F.hash(group), F.lit(parts)) == part)
+            found |= exact_quantiles(own, group, value, probs, max_exact, buckets, max_groups * parts)
+        return found
     data = _values(df, group, value).where(F.col("g").isNotNull())
     finite = F.abs("v") < float("inf")
     rows = (
@@ -61,11 +68,8 @@ def exact_quantiles(
             F.min(F.when(finite, F.col("v"))).alias("lo"),
             F.max(F.when(finite, F.col("v"))).alias("hi"),
         )
-        .limit(MAX_GROUPS + 1)
         .collect()
     )
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"exact_quantiles supports at most {MAX_GROUPS} groups")
     values = data.where(finite)
 
     # One target per (group, 0-based rank) needed by the interpolation.

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from txnscore.operators import features as feat
 from txnscore.operators import sampling
 from txnscore.operators.profile import class_means
+from txnscore.operators.training import load_stats, save_stats
 from txnscore.schema import ID, LABEL
-from txnscore.session import materialize
+from txnscore.session import materialize, run_folder
 from txnscore.sources.tables import history
 
 SAMPLE_FRACTION = 0.1
@@ -83,7 +84,7 @@ def split_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_vs_parent_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per class and feature: mean over the balanced rows and over all history."""
     df = history(spark, folder)
-    orig, dest = feat.account_stats(df, "orig"), feat.account_stats(df, "dest")
+    orig, dest = (materialize(feat.account_stats(df, role)) for role in feat.ROLES)
     parent = feat.attach_account_features(df, orig, dest)
     balanced = feat.attach_account_features(sampling.balance_classes(df, BALANCE_SEED), orig, dest)
 
@@ -97,17 +98,19 @@ def balanced_vs_parent_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_account_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Origin and destination statistics of the 10% training sample."""
+    """Origin and destination statistics of the 10% training sample, written where the account model keeps them."""
     sample = sampling.sample_fraction(history(spark, folder), SAMPLE_FRACTION, SAMPLE_SEED)
-    return account_stats_long(sample)
+    path = run_folder(spark, "train_account_model")
+    save_stats(path, {role: feat.account_stats(sample, role) for role in feat.ROLES})
+    return account_stats_long(*[load_stats(spark, path, role) for role in feat.ROLES])
 
 
-def account_stats_long(df: DataFrame) -> DataFrame:
+def account_stats_long(orig: DataFrame, dest: DataFrame) -> DataFrame:
     """Both roles' statistics in one table: role, account, freq, mean_amount."""
-    orig = feat.account_stats(df, "orig").select(
+    orig = orig.select(
         F.lit("orig").alias("role"), F.col("nameOrig").alias("account"), F.col("orig_freq").alias("freq"), F.col("mean_orig").alias("mean_amount")
     )
-    dest = feat.account_stats(df, "dest").select(
+    dest = dest.select(
         F.lit("dest").alias("role"), F.col("nameDest").alias("account"), F.col("dest_freq").alias("freq"), F.col("mean_dest").alias("mean_amount")
     )
     return orig.unionByName(dest)
