@@ -10,6 +10,8 @@ taken out: a quote of something else, or code such as ``>>> x``, is the author's
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,14 +74,16 @@ def reply_links(linked: DataFrame) -> DataFrame:
 def threads(links: DataFrame) -> DataFrame:
     """``conv_id, turn, parent, thread, depth``: the first turn of a reply's thread and the steps to it.
 
-    Every round doubles the steps that are known, so long threads take few rounds.
+    Every round doubles the steps that are known, so long threads take few
+    rounds, and only replies that have not reached their first turn go on.
     """
-    known = links.select("conv_id", "turn", "parent", F.col("parent").alias("thread"), F.lit(1).alias("depth"))
-    known = saved(known, "threads")
+    going = saved(links.select("conv_id", "turn", "parent", F.col("parent").alias("thread"), F.lit(1).alias("depth")), "threads")
+    arrived: list[DataFrame] = []
     while True:
+        known = reduce(DataFrame.union, arrived, going)
         above = known.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        joined = known.join(above, ["conv_id", "thread"], "left")
-        known = saved(
+        joined = going.join(above, ["conv_id", "thread"], "left")
+        stepped = saved(
             joined.select(
                 "conv_id",
                 "turn",
@@ -90,8 +94,10 @@ def threads(links: DataFrame) -> DataFrame:
             ),
             "threads",
         )
-        if known.where("moved").isEmpty():
-            return known.drop("moved")
+        arrived.append(stepped.where(~F.col("moved")).drop("moved"))
+        going = stepped.where("moved").drop("moved")
+        if going.isEmpty():
+            return reduce(DataFrame.union, arrived)
 
 
 def format_chat(messages: DataFrame) -> DataFrame:
