@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.numeric import is_finite
-from txnscore.operators.features import utc_day
+from txnscore.operators.features import DEFAULT_ORIGIN, utc_day
+from txnscore.schema import EVENT_TIME, HISTORY_COLUMNS
 
 SCORED_NUMBERS = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
 
@@ -48,6 +51,20 @@ def first_delivery_rows(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy("txn_id").agg(first.alias("f")).select("txn_id", "f.*")
 
 
+def history_rows(transactions: DataFrame, origin: dt.datetime = DEFAULT_ORIGIN) -> DataFrame:
+    """Decoded transactions as history rows.
+
+    A missing step follows from the event time, counted in hours from
+    ``origin``, and a missing event time is the start of the step's hour.  Rows
+    that lack both are left out.
+    """
+    start = int(origin.timestamp())
+    hour = F.floor((F.unix_seconds(EVENT_TIME) - start) / 3600) + 1
+    time = F.timestamp_seconds(F.lit(start) + (F.col("step").cast("bigint") - 1) * 3600)
+    filled = {"step": F.coalesce("step", hour.try_cast("int")), EVENT_TIME: F.coalesce(EVENT_TIME, time)}
+    return transactions.withColumns(filled).where(F.col("step").isNotNull() & F.col(EVENT_TIME).isNotNull()).select(HISTORY_COLUMNS)
+
+
 def lateness_profile(decoded: DataFrame) -> DataFrame:
     """Per UTC publish date: messages, timed ones, late by > 1 hour / > 1 day, max delay."""
     delay = (F.unix_micros("publish_time") - F.unix_micros("event_time")).cast("double") / 1e6

@@ -45,6 +45,38 @@ def column_profile(df: DataFrame) -> DataFrame:
     return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def value_profile(df: DataFrame) -> DataFrame:
+    """Per column: SQL type, rows, present and distinct values, and their mean.
+
+    Returns ``column_name, data_type, rows, non_null, distinct_values, mean``.
+    Null and NaN count as missing.  The mean is null for columns that are not
+    numbers or have no value.  Each value of a column is counted once before
+    the columns are summed up, so a column never has to fit into one task.
+    Columns go by place, so names that differ only in case stay apart.
+    """
+    places = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    entries, named = [], []
+    for i, (f, shown) in enumerate(zip(places.schema.fields, df.columns)):
+        c, number = F.col(f.name), F.lit(None).cast("double")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = nan_to_null(c.cast("double")) + F.lit(0.0)  # -0.0 equals 0.0
+        if isinstance(f.dataType, T.NumericType):
+            number = c.cast("double")
+        entries.append(F.struct(F.lit(i).alias("place"), c.cast("string").alias("value"), number.alias("number")))
+        named.append((i, shown, f.dataType.simpleString().upper()))
+    counted = places.select(F.inline(F.array(*entries))).groupBy("place", "value", "number").agg(F.count(F.lit(1)).alias("n"))
+    present = F.when(F.col("value").isNotNull(), F.col("n"))
+    profile = counted.groupBy("place").agg(
+        F.sum("n").alias("rows"),
+        F.sum(present).alias("non_null"),
+        F.count("value").alias("distinct_values"),
+        (F.sum(F.col("number") * F.col("n")) / F.sum(present)).alias("mean"),
+    )
+    columns = df.sparkSession.createDataFrame(named, "place int, column_name string, data_type string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "non_null", "distinct_values")]
+    return columns.join(profile, "place", "left").select("column_name", "data_type", *counts, "mean")
+
+
 def class_counts(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows per non-null label, largest class first, then label ascending."""
     return (

@@ -35,6 +35,11 @@ def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     return csv.infer_types(_lines(spark, folder))
 
 
+def load_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of CSV files with differing headers as one table, its types inferred from all values."""
+    return csv.typed_table(csv.read_csv_lines(spark, path))
+
+
 def ingest_job(lines: DataFrame, topic: Topic, report_path: str, numbered: bool = False) -> DataFrame:
     """Validate files strictly, write the per-file report, publish accepted lines.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,16 +81,20 @@ def score_history_account_model(spark: SparkSession, folder: str) -> DataFrame:
     return feat.distinct_rows(scored).select(ID, F.col(LABEL).alias("is_fraud"), "score", "prediction")
 
 
-def compare_fixed_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows scored, accuracy and flagged rows of every model on all history."""
-    terms = read_table(spark, folder, MODEL_TERMS)
-    results = None
-    for name, model in sorted(models.load_linear_models(terms).items()):
+def labelled_scores(spark: SparkSession, folder: str) -> Iterator[tuple[str, models.LinearModel, DataFrame]]:
+    """Every model by name, with the labelled history rows (copies each time) that it can score."""
+    for name, model in sorted(models.load_linear_models(read_table(spark, folder, MODEL_TERMS)).items()):
         if model.feature_set == "account":
             rows = account_feature_rows(spark, folder, model)
         else:
             rows = feat.balance_changes(history(spark, folder))
-        scored = models.score_rows(rows.where(F.col(LABEL).isNotNull()), model)
+        yield name, model, models.score_rows(rows.where(F.col(LABEL).isNotNull()), model)
+
+
+def compare_fixed_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows scored, accuracy and flagged rows of every model on all history."""
+    results = None
+    for name, model, scored in labelled_scores(spark, folder):
         part = scored.agg(
             F.count(F.lit(1)).alias("rows"),
             F.avg((F.col("prediction") == F.col(LABEL).cast("double")).cast("int")).alias("accuracy"),

@@ -79,5 +79,5 @@ ACCOUNT_NUMERIC_FEATURES = [
 ]
 ACCOUNT_FEATURES = ACCOUNT_NUMERIC_FEATURES + [f"type_{t}" for t in STANDARD_TYPES]
 
-# The reference output shape of a prediction, plus the transaction id.
+# A prediction as it is stored.
 PREDICTION_COLUMNS = [ID, "step", "amount", "is_fraud", "prediction"]

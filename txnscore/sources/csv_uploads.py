@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnscore.functions.numeric import DOUBLE_PATTERN, INT_PATTERN, parse_double, parse_int
+from txnscore.functions.numeric import DOUBLE_PATTERN, INT_PATTERN, parse_double, parse_int, parse_long
 from txnscore.schema import DOUBLE_FIELDS, FIELD_NAMES, INT_FIELDS
+from txnscore.session import materialize
 
 # One field after a leading comma: a quoted field or a run of non-commas.  The
 # repeats are possessive: a group that may backtrack recurses once per character.
@@ -192,6 +193,18 @@ def split_good_bad(lines: DataFrame, typed: DataFrame | None = None) -> tuple[Da
     return good, bad
 
 
+def _narrowest_type(v: Column) -> Column:
+    """Aggregate: the narrowest type that fits every non-null text, STRING if there is none."""
+    whole = v.rlike(INT_PATTERN)
+    fits = {
+        "INT": whole & v.try_cast("int").isNotNull(),
+        "BIGINT": whole & v.try_cast("bigint").isNotNull(),
+        "DOUBLE": v.rlike(DOUBLE_PATTERN),
+        "BOOLEAN": F.lower(v).isin("true", "false"),
+    }
+    return F.coalesce(*[F.when(F.bool_and(ok), F.lit(name)) for name, ok in fits.items()], F.lit("STRING"))
+
+
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and 1-based header position: the header name and an inferred type.
 
@@ -208,24 +221,41 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .select("file_name", F.posexplode(split_fields(F.col("text"))).alias("pos", "v"))
         .where(F.col("v") != "")
     )
-    v = F.col("v")
-    is_int = v.rlike(INT_PATTERN) & v.try_cast("int").isNotNull()
-    is_long = v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull()
-    is_double = v.rlike(DOUBLE_PATTERN)
-    is_bool = F.lower(v).isin("true", "false")
-    stats = values.groupBy("file_name", "pos").agg(
-        F.bool_and(is_int).alias("all_int"),
-        F.bool_and(is_long).alias("all_long"),
-        F.bool_and(is_double).alias("all_double"),
-        F.bool_and(is_bool).alias("all_bool"),
-    )
-    inferred = (
-        F.when(F.col("all_int"), "INT")
-        .when(F.col("all_long"), "BIGINT")
-        .when(F.col("all_double"), "DOUBLE")
-        .when(F.col("all_bool"), "BOOLEAN")
-        .otherwise("STRING")
-    )
+    stats = values.groupBy("file_name", "pos").agg(_narrowest_type(F.col("v")).alias("inferred_type"))
     return header.join(stats, ["file_name", "pos"], "left").select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("position"), "column_name", inferred.alias("inferred_type")
+        "file_name", (F.col("pos") + 1).cast("int").alias("position"), "column_name", F.coalesce("inferred_type", F.lit("STRING")).alias("inferred_type")
     )
+
+
+def typed_table(lines: DataFrame) -> DataFrame:
+    """All data lines of all files as one table with inferred column types.
+
+    There is one column per distinct header name (case counts), in order of
+    name, and one row per non-blank data line.  Values bind by header name; if
+    a header has a name twice, the first counts.  A column that a file or line
+    lacks and an empty field are null, and fields beyond the header are left
+    out.  Types are those of :func:`infer_types`, over the values of all files.
+
+    The lines are split once and stored, then read for the types and again by
+    whoever uses the table.  Header names are collected, as every schema is.
+    """
+    cleaned = clean_text(lines)
+    headers = cleaned.where(F.col("line_no") == 1).select("file_name", split_fields(F.col("text")).alias("header"))
+    names = sorted(r["name"] for r in headers.select(F.explode("header").alias("name")).distinct().collect())
+    data = cleaned.where((F.col("line_no") > 1) & (F.col("text") != "")).select("file_name", split_fields(F.col("text")).alias("tokens"))
+    # Each header says once where the values of every column stand (0: nowhere).
+    places = headers.select("file_name", F.array(*[F.array_position("header", F.lit(n)).cast("int") for n in names]).alias("places"))
+    place = lambda i: F.get("places", F.lit(i))
+    value = lambda i: F.when(place(i) > 0, F.nullif(F.get("tokens", place(i) - 1), F.lit("")))
+    texts = materialize(data.join(places, "file_name").select(*[value(i).alias(f"c{i}") for i in range(len(names))]))
+    if not names:
+        return texts
+    types = texts.agg(*[_narrowest_type(F.col(c)).alias(c) for c in texts.columns]).first()
+    convert = {
+        "INT": lambda v: parse_int(v, trim=False),
+        "BIGINT": parse_long,
+        "DOUBLE": lambda v: parse_double(v, trim=False),
+        "BOOLEAN": lambda v: F.lower(v) == "true",
+        "STRING": lambda v: v,
+    }
+    return texts.select(*[convert[types[c]](F.col(c)).alias(name) for c, name in zip(texts.columns, names)])

@@ -22,10 +22,10 @@ from txnscore.functions.scoring import all_finite
 from txnscore.operators import features as feat
 from txnscore.operators import messages as msg
 from txnscore.operators import models
-from txnscore.schema import ACCOUNT_NUMERIC_FEATURES
+from txnscore.schema import ACCOUNT_NUMERIC_FEATURES, HISTORY_COLUMNS
 from txnscore.session import materialize, settings
 from txnscore.sources.topic import Topic, latest_position, read_topic, read_topic_stream
-from txnscore.streaming import spikes
+from txnscore.streaming import followers, spikes
 from txnscore.streaming import windows as sw
 from txnscore.streaming.scoring import ScoringSinks, balance_scorer, deliver_scored, start_scoring
 from txnscore.streaming.sinks import WRITER, TableSink, latest_rows, read_all, read_latest, read_table, write_batch
@@ -133,6 +133,19 @@ def archived_messages(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def extend_history(spark: SparkSession, out: str, path: str) -> None:
+    """Add the archived transactions to the history table in the folder ``path``.
+
+    Every accepted transaction is added once, from its first delivery, unless
+    the history has its ``txn_id``; so a run that failed or is repeated adds
+    only what is missing.  Rows that are there stay as they are.
+    """
+    records = archived_messages(spark, out).select("msg_id", "publish_time", F.col("payload").cast("binary").alias("value"))
+    fresh = msg.history_rows(msg.first_delivery_rows(sw.accepted_messages(records)))
+    known = spark.read.parquet(path).select("txn_id")
+    fresh.join(known, "txn_id", "left_anti").select(HISTORY_COLUMNS).write.mode("append").parquet(path)
+
+
 def emitted_alerts(spark: SparkSession, topic: Topic) -> DataFrame:
     """The alerts of a topic, one per txn_id (a replayed batch may have sent one again)."""
     alert = F.from_json(F.col("value").cast("string"), ALERT, {"allowNonNumericNumbers": "true"})
@@ -246,6 +259,26 @@ def prediction_report_table(spark: SparkSession, out: str) -> DataFrame:
     return read_latest(spark, f"{out}/report", ["type"])
 
 
+def run_alert_followers(
+    spark: SparkSession, topic: Topic, model: models.LinearModel, out: str, threshold: float = 0.5, hours: int = 24,
+    delay: str = "4 days", available_now: bool = True, wait: bool = True, max_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Payments that an account makes within ``hours`` of receiving money under a fraud alert.
+
+    A pair is reported as soon as both messages are in, whichever came first.
+    Messages are remembered until the watermark says that nothing can follow.
+    """
+    accepted = sw.accepted_messages(read_topic_stream(spark, topic, max_per_trigger))
+    scored = models.score_rows(feat.balance_changes(accepted), model)
+    pairs = followers.following_payments(scored.where(F.col("probability") > threshold), accepted, hours, delay)
+    return _run(_upsert_query(pairs, f"{out}/followers", f"{out}/_checkpoint", available_now, "append"), wait)
+
+
+def alert_followers(spark: SparkSession, out: str) -> DataFrame:
+    """One row per alert and following payment, however often their messages were delivered."""
+    return read_latest(spark, f"{out}/followers", ["alert_txn_id", "next_txn_id"])
+
+
 def run_account_features(
     spark: SparkSession,
     topic: Topic,
