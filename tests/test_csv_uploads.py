@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from txnscore.operators.profile import value_profile
 from txnscore.sources import csv_uploads as up
 from txnscore.schema import DOUBLE_FIELDS, FIELD_NAMES, INT_FIELDS
 
@@ -131,3 +132,41 @@ def test_odd_upload_lines(spark):
     assert types[("a.csv", 3)] == ("amount", "STRING")  # " 5e2 " is not trimmed
     assert types[("a.csv", 5)] == ("oldbalanceOrg", "DOUBLE")
     assert types[("b.csv", 12)] == ("channel", "STRING")
+
+
+def test_a_folder_with_differing_headers_is_one_typed_table(spark, tmp_path):
+    """Made-up files: reordered, missing, repeated and differently spelled columns, short and long lines."""
+    files = {
+        "a.csv": 'n,big,x,flag,Name\n1,3000000000,1,true,"a, b"\n2,7,NaN,FALSE,\n\n1,7,1.0,true,"a, b"\n',
+        "more/b.csv": "﻿x,n,name,n\r\n-0.0,-5,é,text\r\n0,+5\r\n1e0,6,z,9,beyond\r\n",
+        "headers.csv": "unused,n\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    table = up.typed_table(up.read_csv_lines(spark, str(tmp_path)))
+    assert table.dtypes == [
+        ("Name", "string"), ("big", "bigint"), ("flag", "boolean"), ("n", "int"), ("name", "string"), ("unused", "string"), ("x", "double"),
+    ]
+    rows = sorted((tuple(None if v != v else v for v in r) for r in table.collect()), key=str)
+    assert rows == sorted(
+        [
+            ("a, b", 3000000000, True, 1, None, None, 1.0),
+            (None, 7, False, 2, None, None, None),
+            ("a, b", 7, True, 1, None, None, 1.0),
+            (None, None, None, -5, "é", None, 0.0),
+            (None, None, None, 5, None, None, 0.0),
+            (None, None, None, 6, "z", None, 1.0),
+        ],
+        key=str,
+    )
+    profile = {r["column_name"]: tuple(r)[1:] for r in value_profile(table).collect()}
+    assert profile == {
+        "Name": ("STRING", 6, 2, 1, None),
+        "big": ("BIGINT", 6, 3, 2, 3000000014 / 3),
+        "flag": ("BOOLEAN", 6, 3, 2, None),
+        "n": ("INT", 6, 6, 5, 10 / 6),
+        "name": ("STRING", 6, 2, 2, None),
+        "unused": ("STRING", 6, 0, 0, None),
+        "x": ("DOUBLE", 6, 5, 2, 3 / 5),
+    }

@@ -202,7 +202,7 @@ def _narrowest_type(v: Column) -> Column:
         "DOUBLE": v.rlike(DOUBLE_PATTERN),
         "BOOLEAN": F.lower(v).isin("true", "false"),
     }
-    return F.coalesce(*[F.when(F.bool_and(ok), F.lit(name)) for name, ok in fits.items()], F.lit("STRING"))
+    return F.coalesce(*[F.when(F.bool_and(F.when(v.isNotNull(), ok)), F.lit(name)) for name, ok in fits.items()], F.lit("STRING"))
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
