@@ -125,3 +125,14 @@ def test_late_messages_are_dropped_behind_the_watermark(spark, scratch):
     jobs.run_late_filter(spark, Topic(path=f"{scratch}/topic"), f"{scratch}/out", max_per_trigger=1)
     kept = jobs.on_time_messages(spark, f"{scratch}/out").where(F.col("txn_id").isNotNull())
     assert sorted(r["txn_id"] for r in kept.collect()) == [0, 1, 3]
+
+
+def test_watermark_moves_within_a_micro_batch(spark, scratch):
+    """One file holds what arrives in four hours, and the same rows are late as in micro-batches of an hour."""
+    message = '{{"txn_id":{0},"event_time":"2026-04-01T{1}:00Z","step":1,"amount":1.0,"oldbalanceOrg":1.0,"newbalanceOrig":1.0,"oldbalanceDest":1.0,"newbalanceDest":1.0}}'
+    arrivals = [("01:00", 1), ("05:00", 2), ("00:40", 2), ("04:00", 3), ("04:01", 3), ("04:30", 4)]
+    texts = records(spark, [message.format(i, hour) for i, (hour, _) in enumerate(arrivals)])
+    hours = F.element_at(F.array(*[F.lit(h) for _, h in arrivals]), F.get_json_object(F.col("value").cast("string"), "$.txn_id").cast("int") + 1)
+    texts.withColumn("publish_time", F.timestamp_seconds(hours * 3600)).coalesce(1).write.parquet(f"{scratch}/topic")
+    jobs.run_late_filter(spark, Topic(path=f"{scratch}/topic"), f"{scratch}/out", moves_every=3600)
+    assert sorted(r["txn_id"] for r in jobs.on_time_messages(spark, f"{scratch}/out").collect()) == [0, 1, 2, 4, 5]
