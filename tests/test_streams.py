@@ -12,7 +12,7 @@ from txnscore.schema import FIELD_NAMES, TOPIC_RECORD_SCHEMA
 from txnscore.sources.keyed_table import merge_keyed, read_keyed
 from txnscore.sources.predictions import merge_predictions
 from txnscore.sources.topic import Topic, read_topic
-from txnscore.streaming import jobs
+from txnscore.streaming import jobs, spikes
 from txnscore.streaming.sinks import TableSink
 
 START = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -94,6 +94,16 @@ def test_spikes_are_flagged_in_the_stream_over_many_batches(spark, scratch):
     assert ("A", 5, 7, 2) in got and ("C", 7, 3, 0) in got
 
 
+def test_spike_state_is_kept_for_many_accounts_at_once(spark, scratch):
+    """1500 made-up accounts with a payment each need no more calls of the state function than there are buckets."""
+    topic = Topic(path=f"{scratch}/topic")
+    land(spark, topic.path, [message(i, nameOrig=f"C{i}", event_time=START.isoformat()) for i in range(1500)])
+    query = jobs.run_frequency_spikes(spark, topic, f"{scratch}/out")
+    states = [operator["numRowsTotal"] for operator in query.recentProgress[0]["stateOperators"]]
+    assert max(states) == 1500 and 0 < min(states) <= spikes.BUCKETS
+    assert jobs.flagged_spikes(spark, f"{scratch}/out").count() == 0
+
+
 def test_files_become_predictions_and_alerts(spark, scratch, tmp_path):
     header = ",".join(FIELD_NAMES)
     line = "{},TRANSFER,{},C1,10,0,C2,0,0,1,0"
