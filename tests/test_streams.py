@@ -9,6 +9,7 @@ from txnscore.operators import windows
 from txnscore.operators.models import LinearModel
 from txnscore.plans.csv_uploads import replay_files
 from txnscore.schema import FIELD_NAMES, TOPIC_RECORD_SCHEMA
+from txnscore.session import settings
 from txnscore.sources.keyed_table import merge_keyed, read_keyed
 from txnscore.sources.predictions import merge_predictions
 from txnscore.sources.topic import Topic, read_topic
@@ -148,3 +149,14 @@ def test_predictions_are_replaced_by_transaction(spark, scratch):
         merge_predictions(scratch, spark.createDataFrame([(2, 2, 3.0, 1, 0.0)], shape), "v1")
     stored = {r["txn_id"]: (r["step"], r["prediction"], r["model_version"]) for r in read_keyed(spark, scratch).collect()}
     assert stored == {1: (1, 0.0, "v0"), 2: (2, 0.0, "v1")}
+
+
+def test_state_is_dealt_into_few_partitions(spark, scratch):
+    """A session with many shuffle partitions gets no more pieces of state than it has use for."""
+    topic, cores = Topic(path=f"{scratch}/topic"), spark.sparkContext.defaultParallelism
+    land(spark, topic.path, [message(i, nameOrig=f"C{i}", event_time=START.isoformat()) for i in range(500)])
+    with settings(spark, {jobs.SHUFFLE_PARTITIONS: str(3 * cores + 40)}):
+        query = jobs.run_windowed_counts(spark, topic, f"{scratch}/out")
+    dealt = [operator["numShufflePartitions"] for operator in query.recentProgress[0]["stateOperators"]]
+    assert len(dealt) == 2 and max(dealt) <= max(jobs.STATE_PARTITIONS, cores)
+    assert jobs.windowed_counts_table(spark, f"{scratch}/out").count() == 500
