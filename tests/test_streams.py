@@ -160,3 +160,13 @@ def test_state_is_dealt_into_few_partitions(spark, scratch):
     dealt = [operator["numShufflePartitions"] for operator in query.recentProgress[0]["stateOperators"]]
     assert len(dealt) == 2 and max(dealt) <= max(jobs.STATE_PARTITIONS, cores)
     assert jobs.windowed_counts_table(spark, f"{scratch}/out").count() == 500
+
+
+def test_a_scored_batch_is_stored_in_few_files(spark, scratch):
+    """However many partitions a shuffle has, a batch becomes one file per core at most."""
+    topic, cores = Topic(path=f"{scratch}/topic"), spark.sparkContext.defaultParallelism
+    land(spark, topic.path, [message(i) for i in range(500)])
+    with settings(spark, {jobs.SHUFFLE_PARTITIONS: str(3 * cores + 40)}):
+        jobs.run_scoring(spark, topic, model("m", 5.0), f"{scratch}/out", console=False)
+    stored = spark.read.parquet(f"{scratch}/out/predictions")
+    assert stored.count() == 500 and len(stored.inputFiles()) <= cores

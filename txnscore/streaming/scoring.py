@@ -90,7 +90,8 @@ def scoring_batch(score: Callable[[DataFrame], DataFrame], sinks: ScoringSinks)
                 rejected = screened.where(~F.col("accepted")).select("msg_id", "txn_id", "publish_time", "reason", "payload")
                 write_batch(rejected, sinks.quarantine, batch_id, writer=sinks.writer)
             accepted = screened.where(F.col("accepted")).drop("payload", "topic_partition", "topic_offset", "reason", "corrupt")
-            scored = score(msg.first_delivery_rows(accepted)).persist()
+            # Every partition becomes a file in each sink, so there are no more than can be written at once.
+            scored = score(msg.first_delivery_rows(accepted)).coalesce(records.sparkSession.sparkContext.defaultParallelism).persist()
             try:
                 deliver_scored(scored, sinks, batch_id)
             finally:
