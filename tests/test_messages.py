@@ -52,6 +52,12 @@ def test_payloads_that_do_not_fit(spark):
     assert out[3]["event_time"] is None and out[8]["event_time"] is not None
 
 
+def test_text_for_a_number_is_found_however_its_key_is_written(spark):
+    payloads = ['{"\\u0061mount":"NaN","step":1}', '{"amount":"NaN","amount":2.5}', '{"amount":2.5,"amount":"-Infinity"}']
+    out = decode_topic_records(records(spark, payloads)).orderBy("msg_id").collect()
+    assert [(r["amount"], r["corrupt"]) for r in out] == [(None, True), (2.5, False), (None, True)]
+
+
 def test_nested_values_do_not_count_for_the_fields_of_the_message(spark):
     payloads = [
         '{"txn_id":1,"amount":2.5,"meta":{"amount":"2.50 EUR","event_time":7}}',
