@@ -170,3 +170,24 @@ def test_a_scored_batch_is_stored_in_few_files(spark, scratch):
         jobs.run_scoring(spark, topic, model("m", 5.0), f"{scratch}/out", console=False)
     stored = spark.read.parquet(f"{scratch}/out/predictions")
     assert stored.count() == 500 and len(stored.inputFiles()) <= cores
+
+
+def test_account_statistics_are_dealt_once_for_all_micro_batches(spark, scratch):
+    topic, out = Topic(path=f"{scratch}/topic"), f"{scratch}/out"
+    for i in range(3):
+        land(spark, topic.path, [message(i, nameOrig="a", nameDest="b")], first=i)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    stats = [
+        spark.createDataFrame([(account, 2, 5.0)], f"name{role} string, {role.lower()}_freq bigint, mean_{role.lower()} double")
+        for role, account in (("Orig", "a"), ("Dest", "b"))
+    ]
+    jobs.run_account_features(spark, topic, *[s.mapInArrow(counted, s.schema) for s in stats], out, max_per_trigger=1)
+    found = jobs.account_features_table(spark, out).select("txn_id", "orig_freq", "mean_orig", "dest_freq", "mean_dest")
+    assert sorted(map(tuple, found.collect())) == [(i, 2, 5.0, 2, 5.0) for i in range(3)]
+    assert read.value == 2
